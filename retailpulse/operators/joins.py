@@ -1,0 +1,24 @@
+"""Join helpers.
+
+Dimension tables (stores, report runs, task registry) are broadcast only
+after a bounded count proves they are small; beyond the bound the plain
+join is kept and adaptive execution chooses the strategy at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without a shuffle.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
+    large table and never pulls data to the driver.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
