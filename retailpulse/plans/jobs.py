@@ -17,8 +17,9 @@ from retailpulse import rules
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import messages as msg_ops
 from retailpulse.operators import sales as sales_ops
-from retailpulse.plans import analytics, audits, dispatch, reports, runs as run_plans
+from retailpulse.plans import analytics, audits, dispatch, history, models, reports, runs as run_plans
 from retailpulse.session import checkpoint_dir, table_path
+from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
 from retailpulse.sources.sinks import overwrite_partitions, overwrite_table, read_if_exists, upsert_table
 
@@ -393,3 +394,65 @@ def duplicate_rows_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.late_arrivals_by_day(_ledger(spark, base_dir))
+
+
+# --------------------------------------------------------------------- history
+
+# Days of the backfill example: one whole week (263 scheduled runs).
+BACKFILL_FIRST = date(2014, 6, 8)
+BACKFILL_LAST = date(2014, 6, 14)
+
+
+def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scheduled report of a week in one job, written partitioned by report day."""
+    df = history.report_backfill(spark, _ledger(spark, base_dir), BACKFILL_FIRST, BACKFILL_LAST).persist()
+    overwrite_partitions(df, table_path(spark, "report_backfill"), ["report_day"])
+    return df.drop("report_day")
+
+
+def report_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.report_restatement(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
+
+
+# Example caller query: net sales before the run's hour by store, for the run
+# day and the same weekday a year earlier, with the values computed per run.
+PARAMETERIZED_VALUES = [
+    ("day", "to_date(as_of)"),
+    ("cutoff_s", "hour(as_of) * 3600"),
+    ("prior_day", "date_sub(day, 364)"),
+]
+PARAMETERIZED_QUERY = """
+WITH run_days AS (
+  SELECT run_id, day AS sale_date, cutoff_s, 'current' AS role FROM {runs}
+  UNION ALL
+  SELECT run_id, prior_day AS sale_date, cutoff_s, 'prior' AS role FROM {runs}
+)
+SELECT d.run_id, s.store_id,
+       sum(CASE WHEN d.role = 'current' THEN s.amount END) AS current_gross,
+       sum(CASE WHEN d.role = 'prior' THEN s.amount END) AS prior_gross,
+       count(*) AS tickets
+FROM run_days d
+JOIN {sales} s ON s.sale_date = d.sale_date AND s.sale_time_s < d.cutoff_s
+GROUP BY d.run_id, s.store_id
+"""
+
+
+def parameterized_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = run_plans.distinct_runs(_table(spark, base_dir, "report_runs"), "intraday")
+    return history.parameterized_report(spark, _ledger(spark, base_dir), runs, PARAMETERIZED_QUERY, PARAMETERIZED_VALUES)
+
+
+def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, normalised, date-partitioned ledger tables written below the output root."""
+    return ingest.ledger_ingest(spark, base_dir, table_path(spark, "ledger"))
+
+
+# ---------------------------------------------------------------------- models
+
+
+def cancellation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(_ledger(spark, base_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.daily_sales_forecast(spark, _ledger(spark, base_dir))
