@@ -8,6 +8,7 @@ returns the resulting DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from retailpulse.session import checkpoint_dir, table_path
 from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
 from retailpulse.sources.sinks import overwrite_partitions, overwrite_table, read_if_exists, upsert_table
+from retailpulse.streaming import ledger_streams, message_streams
+from retailpulse.streaming.common import StreamState, extract_sources
 
 # Dates of the single-day ticket scan example.
 SCAN_EXAMPLE_DATES = (date(2014, 6, 11), date(2013, 6, 12))
@@ -456,3 +459,45 @@ def cancellation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.daily_sales_forecast(spark, _ledger(spark, base_dir))
+
+
+# ------------------------------------------------------------------- streaming
+#
+# Each call runs the stream over the folder's files until nothing new is
+# available and returns the final table.  The state (checkpoint, landed
+# rows, results) of a call lives in its own folder below the output root;
+# calling a streaming function again with the same StreamState resumes it.
+
+
+def _fresh_state(spark: SparkSession, job: str, base_dir: str) -> StreamState:
+    return StreamState.for_job(spark, job, f"{base_dir}#{uuid.uuid4().hex}")
+
+
+def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = _fresh_state(spark, "read_requests", base_dir)
+    return message_streams.read_requests(spark, extract_sources(base_dir, ["raw_requests"])["raw_requests"], state)
+
+
+def stream_request_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = _fresh_state(spark, "stream_request_outbox", base_dir)
+    source = extract_sources(base_dir, ["raw_requests"])["raw_requests"]
+    return message_streams.stream_request_outbox(spark, source, state)
+
+
+def stream_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = _fresh_state(spark, "stream_delivery_status", base_dir)
+    deliveries = msg_ops.fan_out_recipients(_table(spark, base_dir, "raw_requests"))
+    source = extract_sources(base_dir, ["acks"])["acks"]
+    return message_streams.stream_delivery_status(spark, source, deliveries, state)
+
+
+def stream_intraday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = _fresh_state(spark, "stream_intraday_sales", base_dir)
+    sources = extract_sources(base_dir, ledger_streams.INTRADAY_TABLES)
+    return ledger_streams.stream_intraday_sales(spark, sources, _table(spark, base_dir, "stores"), state)
+
+
+def stream_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = _fresh_state(spark, "stream_cash_flow", base_dir)
+    sources = extract_sources(base_dir, ledger_streams.CASH_TABLES)
+    return ledger_streams.stream_cash_flow(spark, sources, _table(spark, base_dir, "credits"), state)
