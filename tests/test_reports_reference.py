@@ -1,23 +1,34 @@
+import os
+
+import pytest
+
 from retailpulse.plans import reports
 from retailpulse.plans.sql import reference_sql
 from retailpulse.sources.ledger import read_ledger, read_table
 from tests.oracle import compare
 
+FOLDERS = ["sf0.01", "odd"]
+
 
 def _inputs(spark, folder):
     return read_ledger(spark, folder), read_table(spark, folder, "report_runs")
 
 
-def test_intraday_sales_matches_reference(spark, sf001):
-    ledger, runs = _inputs(spark, sf001)
-    compare(reports.intraday_sales(ledger, runs), sf001, reference_sql("intraday_sales"), ["run_id"])
+@pytest.fixture(params=FOLDERS)
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_intraday_sales_matches_reference(spark, folder):
+    ledger, runs = _inputs(spark, folder)
+    compare(reports.intraday_sales(ledger, runs), folder, reference_sql("intraday_sales"), ["run_id"])
 
 
-def test_daily_close_matches_reference(spark, sf001):
-    ledger, runs = _inputs(spark, sf001)
-    compare(reports.daily_close(ledger, runs), sf001, reference_sql("daily_close"), ["run_id"])
+def test_daily_close_matches_reference(spark, folder):
+    ledger, runs = _inputs(spark, folder)
+    compare(reports.daily_close(ledger, runs), folder, reference_sql("daily_close"), ["run_id"])
 
 
-def test_cash_flow_matches_reference(spark, sf001):
-    ledger, runs = _inputs(spark, sf001)
-    compare(reports.cash_flow(ledger, runs), sf001, reference_sql("cash_flow"), ["run_id"])
+def test_cash_flow_matches_reference(spark, folder):
+    ledger, runs = _inputs(spark, folder)
+    compare(reports.cash_flow(ledger, runs), folder, reference_sql("cash_flow"), ["run_id"])
