@@ -132,8 +132,8 @@ def active_stores(stores: DataFrame, scope: rules.StoreScope | None = None) -> D
 
 
 def active_store_sales(tickets: DataFrame, stores: DataFrame) -> DataFrame:
-    """Tickets of active stores, store code normalised, repeats kept."""
-    t = normalize_tickets(tickets)
+    """Tickets of active stores, store code normalised, other columns as given, repeats kept."""
+    t = tickets.withColumn("store_id", norm_code("store_id"))
     return t.join(active_stores(stores), "store_id", "left_semi").select(*TICKET_COLUMNS)
 
 
