@@ -127,18 +127,16 @@ def daily_sales_forecast(
     level = daily.agg(
         F.sum(F.when(recent, F.col("total"))).cast("double").alias("recent"),
         F.sum(F.when(year_ago, F.col("total"))).cast("double").alias("year_ago"),
-    ).select(
-        F.lit(1).alias("k"),
-        F.coalesce(F.try_divide(F.col("recent"), F.col("year_ago")), F.lit(1.0)).alias("ratio"),
-    )
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"), F.lit(1).alias("k"))
+    ).first()
+    # One scalar: the year-over-year level of the recent weeks (1 when unknown).
+    ratio = level.recent / level.year_ago if level.recent is not None and level.year_ago else 1.0
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     offsets = F.array(*[F.lit(WEEKDAY_LAG_DAYS + 7 * w) for w in range(-smooth_weeks, smooth_weeks + 1)])
-    refs = days.select("day", "k", F.explode(offsets).alias("lag")).withColumn("ref_day", F.date_sub("day", F.col("lag")))
+    refs = days.select("day", F.explode(offsets).alias("lag")).withColumn("ref_day", F.date_sub("day", F.col("lag")))
     totals = daily.select(F.col("day").alias("ref_day"), F.col("total").cast("double").alias("ref_total"))
     seasonal = (
         refs.join(totals, "ref_day", "left")
-        .groupBy("day", "k")
+        .groupBy("day")
         .agg(F.avg(F.coalesce("ref_total", F.lit(0.0))).alias("seasonal"))
     )
-    f = seasonal.join(level, "k", "inner")
-    return f.select("day", (F.col("seasonal") * F.col("ratio")).alias("forecast"))
+    return seasonal.select("day", (F.col("seasonal") * F.lit(ratio)).alias("forecast"))
