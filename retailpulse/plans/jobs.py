@@ -319,15 +319,14 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    facts = reports.sales_facts(L)
-    facts.atoms = facts.atoms.persist()
+    facts = reports.sales_facts(L).persist()
     results = dispatch.report_messages(L, runs, facts=facts).persist()
     upsert_table(spark, results, table_path(spark, "report_results/messages"), ["run_id"])
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
     out = addressed.persist()
     upsert_table(spark, out, table_path(spark, "dispatch_outbox"), ["run_id"])
-    facts.atoms.unpersist()
+    facts.unpersist()
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 

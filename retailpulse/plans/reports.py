@@ -25,17 +25,34 @@ from retailpulse.sources.ledger import Ledger
 
 @dataclass
 class SalesFacts:
-    """Per-day facts shared by the sales reports, derived from one set of legs."""
+    """Per-day facts shared by the sales reports, derived from one set of legs.
+
+    ``persist`` keeps the atoms and both hour grids (at most 25 rows per
+    day) in memory, for jobs that answer several reports from one scan.
+    """
 
     atoms: DataFrame
+    _intraday: DataFrame | None = None
+    _by_type: DataFrame | None = None
 
     @property
     def intraday(self) -> DataFrame:
-        return intraday_grid(self.atoms)
+        return self._intraday if self._intraday is not None else intraday_grid(self.atoms)
 
     @property
     def by_type(self) -> DataFrame:
-        return type_grid(self.atoms)
+        return self._by_type if self._by_type is not None else type_grid(self.atoms)
+
+    def persist(self) -> "SalesFacts":
+        self.atoms = self.atoms.persist()
+        self._intraday = intraday_grid(self.atoms).persist()
+        self._by_type = type_grid(self.atoms).persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self._intraday, self._by_type, self.atoms):
+            if df is not None:
+                df.unpersist()
 
 
 def sales_facts(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE) -> SalesFacts:

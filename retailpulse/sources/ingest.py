@@ -33,17 +33,19 @@ def normalize(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def ledger_ingest(spark: SparkSession, extract_dir: str, ledger_dir: str) -> DataFrame:
+def ledger_ingest(spark: SparkSession, extract_dir: str, ledger_dir: str, files_per_day: int = 4) -> DataFrame:
     """Load the five extracts, write the ledger tables, return the loaded tickets.
 
     Written layout: ``<ledger_dir>/<table>/<business date column>=<day>/`` for
     tickets, cancellations and payments; stores and credits as whole tables.
+    Each day is written by ``files_per_day`` tasks; size it so a file holds
+    about a gigabyte at the cluster's daily volume.
     """
     for table in CODE_COLUMNS:
         df = normalize(read_table(spark, extract_dir, table), table)
         target = f"{ledger_dir.rstrip('/')}/{table}"
         if table in BUSINESS_DATE:
-            overwrite_partitions(df, target, [BUSINESS_DATE[table]])
+            overwrite_partitions(df, target, [BUSINESS_DATE[table]], spread=files_per_day)
         else:
             overwrite_table(df, target)
     loaded = read_table(spark, ledger_dir, "sale_tickets", suffix="")

@@ -9,16 +9,23 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spread: int = 1) -> None:
     """Replace the partitions present in ``df`` and keep every other partition.
 
-    Rows are clustered by the partition columns first, so each partition
-    folder is written by one task as one file instead of one file per task.
+    Rows are clustered by the partition columns before writing, so a
+    partition folder is written by ``spread`` tasks (``spread`` files)
+    instead of one file per task.  Small result tables use ``spread=1``;
+    ledger-sized tables pass a larger value so that one business day never
+    lands in a single task.
     """
+    keys = [F.col(c) for c in partition_by]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
     (
-        df.repartition(*partition_by)
+        df.repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
