@@ -13,7 +13,7 @@ read, so a running total rounds exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse import rules
@@ -22,9 +22,23 @@ from retailpulse.operators.sales import DAY_SECONDS, HOUR_SECONDS, time_groups
 
 
 
-def _running():
-    """Running-total window over the hours of one day."""
-    return Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def cumulate(hourly: DataFrame, columns: list[str], first: int, last: int) -> DataFrame:
+    """Dense running totals per day from per-hour rows, in one aggregation.
+
+    Each (day, hour) row is copied to every grid hour ``first..last`` and
+    counted as running where the grid hour is at or after its own hour, and
+    as the hour's own figure where they are equal.  Per day there are at
+    most 25 hourly rows, so the copies stay tiny, and no join or window is
+    needed.  Output: (day, hour, <col>, <col>_hour) with zeros where empty.
+    """
+    expanded = hourly.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_grid"))
+    at_or_after = F.col("_grid") >= F.col("hour")
+    same = F.col("_grid") == F.col("hour")
+    aggs = []
+    for c in columns:
+        aggs.append(F.coalesce(F.sum(F.when(at_or_after, F.col(c))), F.lit(0)).alias(c))
+        aggs.append(F.coalesce(F.sum(F.when(same, F.col(c))), F.lit(0)).alias(f"{c}_hour"))
+    return expanded.groupBy("day", F.col("_grid").alias("hour")).agg(*aggs)
 
 
 def dense_hours(days: DataFrame, first: int, last: int) -> DataFrame:
@@ -41,23 +55,22 @@ def intraday_grid(atoms: DataFrame) -> DataFrame:
 
     Each (day, sign, sale time) group is rounded to cents first; the hour
     figures sum those rounded groups.  ``running_net`` at hour h is the
-    intraday total of the day for a report hour of h + 1.
+    intraday total of the day for a report hour of h + 1.  Days appear when
+    they have any counted leg.
     """
     g = time_groups(atoms)
     hourly = g.groupBy("day", hour_of().alias("hour")).agg(
-        F.sum(F.col("sign") * F.col("net")).alias("hour_net"),
-        F.sum(F.col("sign") * F.col("operations")).alias("hour_ops"),
+        F.sum(F.col("sign") * F.col("net")).alias("net"),
+        F.sum(F.col("sign") * F.col("operations")).alias("ops"),
     )
-    days = hourly.select("day").distinct()
-    grid = dense_hours(days, 0, 23).join(hourly, ["day", "hour"], "left")
-    grid = grid.select(
+    grid = cumulate(hourly, ["net", "ops"], 0, 23)
+    return grid.select(
         "day",
         "hour",
-        F.coalesce("hour_net", F.lit(0)).cast("decimal(38,2)").alias("hour_net"),
-        F.coalesce("hour_ops", F.lit(0)).cast("long").alias("hour_ops"),
-    )
-    return grid.withColumn("running_net", F.sum("hour_net").over(_running()).cast("decimal(38,2)")).withColumn(
-        "running_ops", F.sum("hour_ops").over(_running()).cast("long")
+        F.col("net_hour").cast("decimal(38,2)").alias("hour_net"),
+        F.col("ops_hour").cast("long").alias("hour_ops"),
+        F.col("net").cast("decimal(38,2)").alias("running_net"),
+        F.col("ops").cast("long").alias("running_ops"),
     )
 
 
@@ -70,7 +83,8 @@ def type_grid(atoms: DataFrame) -> DataFrame:
     Hour 24 holds only tickets at exactly 24:00:00, so the row at hour 24 is
     the whole-day close and the row at hour h is the day before hour h + 1.
     Columns ``<bucket>_std`` / ``<bucket>_red`` are signed gross sums at the
-    standard and reduced divisor; ``rows`` counts legs.  Built from :func:`leg_atoms`.
+    standard and reduced divisor; ``rows`` counts legs.  Built from
+    :func:`leg_atoms` or from legs with ``n`` = 1 and ``gross`` = amount.
     """
     atoms = atoms.where(F.col("sale_time_s") <= DAY_SECONDS)
     signed = F.col("sign") * F.col("gross")
@@ -81,12 +95,8 @@ def type_grid(atoms: DataFrame) -> DataFrame:
     std, red = gross_split(signed, F.col("reduced"))
     aggs += [std.alias("total_std"), red.alias("total_red")]
     hourly = atoms.groupBy("day", hour_of().alias("hour")).agg(*aggs)
-    days = hourly.select("day").distinct()
-    grid = dense_hours(days, 0, 24).join(hourly, ["day", "hour"], "left")
     sums = ["rows"] + [f"{b}_{r}" for b in TYPE_BUCKETS for r in ("std", "red")]
-    return grid.select(
-        "day", "hour", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(_running()).alias(c) for c in sums]
-    )
+    return cumulate(hourly, sums, 0, 24).select("day", "hour", *sums)
 
 
 def cash_grid(receipts: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -98,16 +108,8 @@ def cash_grid(receipts: DataFrame, refunds: DataFrame) -> DataFrame:
     rows = receipts.unionByName(refunds).where(F.col("sale_time_s") < DAY_SECONDS)
     aggs = [F.sum(F.when(F.col("bucket") == b, F.col("value"))).alias(b) for b in rules.SALE_BUCKETS]
     hourly = rows.groupBy("day", hour_of().alias("hour")).agg(*aggs)
-    days = hourly.select("day").distinct()
-    grid = dense_hours(days, 0, 23).join(hourly, ["day", "hour"], "left")
-    return grid.select(
-        "day",
-        "hour",
-        *[
-            F.sum(F.coalesce(F.col(b), F.lit(0))).over(_running()).cast("decimal(38,2)").alias(b)
-            for b in rules.SALE_BUCKETS
-        ],
-    )
+    grid = cumulate(hourly, list(rules.SALE_BUCKETS), 0, 23)
+    return grid.select("day", "hour", *[F.col(b).cast("decimal(38,2)").alias(b) for b in rules.SALE_BUCKETS])
 
 
 def channel_days(channels: DataFrame) -> DataFrame:

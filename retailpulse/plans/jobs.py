@@ -319,7 +319,7 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    facts = reports.sales_facts(L).persist()
+    facts = reports.sales_facts(L, shared=True).persist()
     results = dispatch.report_messages(L, runs, facts=facts).persist()
     upsert_table(spark, results, table_path(spark, "report_results/messages"), ["run_id"])
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))

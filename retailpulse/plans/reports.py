@@ -55,9 +55,22 @@ class SalesFacts:
                 df.unpersist()
 
 
-def sales_facts(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE) -> SalesFacts:
+def sales_facts(
+    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, shared: bool = False
+) -> SalesFacts:
+    """Facts of the sales reports.
+
+    ``shared`` pre-aggregates the legs to atoms, worth it when several
+    reports read them (with :meth:`SalesFacts.persist`); a single report
+    aggregates the legs directly, with the same map-side combine and one
+    shuffle fewer.
+    """
     legs = signed_legs(ledger.tickets, ledger.cancellations, ledger.stores, scope)
-    return SalesFacts(atoms=leg_atoms(legs))
+    if shared:
+        return SalesFacts(atoms=leg_atoms(legs))
+    base = legs.select("day", "sign", "sale_time_s", "sale_type", "reduced", F.lit(1).alias("n"),
+                       F.col("amount").alias("gross"))
+    return SalesFacts(atoms=base)
 
 
 def _pct(current: Column, prior: Column) -> Column:
