@@ -40,9 +40,20 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return ledger_src.read_table(spark, base_dir, name)
 
 
+def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a small result once into the shared checkpoint folder and read it from there.
+
+    Used for frames sized by the schedule or the task list (one row per run
+    or per task), which are both written and returned; nothing stays pinned
+    in executor memory.
+    """
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def _write_results(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
-    """Persist a report's rows and upsert them into its results table by run_id."""
-    df = df.persist()
+    """Upsert a report's rows into its results table by run_id and return them."""
+    df = _materialize(spark, df)
     upsert_table(spark, df, table_path(spark, f"report_results/{report}"), ["run_id"])
     return df
 
@@ -182,9 +193,17 @@ def intraday_message(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.intraday_message(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
+def _report_messages(spark: SparkSession, ledger: ledger_src.Ledger, runs: DataFrame) -> DataFrame:
+    """All four reports' messages from one reduction of the sales legs, materialised."""
+    facts = reports.sales_facts(ledger, shared=True).persist()
+    messages = _materialize(spark, dispatch.report_messages(ledger, runs, facts=facts))
+    facts.unpersist()
+    return messages
+
+
 def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message text of every run of the four reports."""
-    return dispatch.report_messages(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
+    return _report_messages(spark, _ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
 # -------------------------------------------------------------------- messages
@@ -192,7 +211,7 @@ def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated send requests; rejects are stored with their reason."""
-    v = msg_ops.validate_requests(_table(spark, base_dir, "raw_requests")).persist()
+    v = msg_ops.validate_requests(_table(spark, base_dir, "raw_requests"))
     rejects = v.where(~F.col("valid")).select("request_id", "received_at", "reason")
     overwrite_partitions(
         rejects.withColumn("received_day", F.to_date("received_at")),
@@ -213,7 +232,7 @@ def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
     if current is not None:
         checkpoint_dir(spark)
         current = current.checkpoint(eager=True)  # cut lineage before overwriting the same path
-    merged = msg_ops.merge_registry(current, raw_tasks).persist()
+    merged = _materialize(spark, msg_ops.merge_registry(current, raw_tasks))
     overwrite_table(merged, path)
     return merged
 
@@ -221,7 +240,7 @@ def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
 def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task registry over the requests, upserted into the registry table."""
     raw = _table(spark, base_dir, "raw_tasks")
-    registry = msg_ops.latest_task_definitions(raw).persist()
+    registry = _materialize(spark, msg_ops.latest_task_definitions(raw))
     overwrite_table(registry, table_path(spark, "task_registry"))
     return registry
 
@@ -229,7 +248,7 @@ def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replies to every task request; accepted definitions upserted into the registry."""
     raw = _table(spark, base_dir, "raw_tasks")
-    replies = msg_ops.task_replies(raw).persist()
+    replies = msg_ops.task_replies(raw)
     overwrite_table(replies, table_path(spark, "task_replies"))
     _upsert_registry(spark, raw)
     return replies
@@ -258,7 +277,6 @@ def admin_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_fallback_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail fallbacks, written to the e-mail outbox where they stay until sent."""
     df = msg_ops.email_fallback_outbox(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "attempts"))
-    df = df.persist()
     overwrite_table(df, table_path(spark, "email_outbox"))
     return df
 
@@ -296,7 +314,7 @@ def _addressed(spark: SparkSession, base_dir: str) -> DataFrame:
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
-    return dispatch.address(runs, registry, dispatch.report_messages(L, runs))
+    return dispatch.address(runs, registry, _report_messages(spark, L, runs))
 
 
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,7 +323,7 @@ def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Send-request bodies of the addressed reports, written to the outbox table."""
-    out = dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body").persist()
+    out = _materialize(spark, dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body"))
     upsert_table(spark, out, table_path(spark, "report_outbox"), ["run_id"])
     return out
 
@@ -319,14 +337,12 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    facts = reports.sales_facts(L, shared=True).persist()
-    results = dispatch.report_messages(L, runs, facts=facts).persist()
+    results = _report_messages(spark, L, runs)
     upsert_table(spark, results, table_path(spark, "report_results/messages"), ["run_id"])
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
-    out = addressed.persist()
+    out = _materialize(spark, addressed)
     upsert_table(spark, out, table_path(spark, "dispatch_outbox"), ["run_id"])
-    facts.unpersist()
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 
@@ -407,7 +423,7 @@ BACKFILL_LAST = date(2014, 6, 14)
 
 def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every scheduled report of a week in one job, written partitioned by report day."""
-    df = history.report_backfill(spark, _ledger(spark, base_dir), BACKFILL_FIRST, BACKFILL_LAST).persist()
+    df = _materialize(spark, history.report_backfill(spark, _ledger(spark, base_dir), BACKFILL_FIRST, BACKFILL_LAST))
     overwrite_partitions(df, table_path(spark, "report_backfill"), ["report_day"])
     return df.drop("report_day")
 

@@ -113,11 +113,13 @@ def intraday_totals(runs: DataFrame, grid: DataFrame) -> DataFrame:
         F.col("running_ops").alias("prior_ops"),
     )
     r = runs.join(cur, ["report_day", "report_hour"], "left").join(pri, ["prior_day", "report_hour"], "left")
-    return (
-        r.withColumn("current_net", F.coalesce("current_net", zero_money()).cast(RESULT_MONEY))
-        .withColumn("prior_net", F.coalesce("prior_net", zero_money()).cast(RESULT_MONEY))
-        .withColumn("current_ops", F.coalesce("current_ops", F.lit(0)).cast("long"))
-        .withColumn("prior_ops", F.coalesce("prior_ops", F.lit(0)).cast("long"))
+    return r.withColumns(
+        {
+            "current_net": F.coalesce("current_net", zero_money()).cast(RESULT_MONEY),
+            "prior_net": F.coalesce("prior_net", zero_money()).cast(RESULT_MONEY),
+            "current_ops": F.coalesce("current_ops", F.lit(0)).cast("long"),
+            "prior_ops": F.coalesce("prior_ops", F.lit(0)).cast("long"),
+        }
     )
 
 
@@ -132,9 +134,8 @@ def intraday_sales(
     facts = facts or sales_facts(ledger, scope)
     runs = with_labels(with_calendar(distinct_runs(report_runs, "intraday")), labels)
     r = intraday_totals(runs, facts.intraday)
-    r = r.withColumn("delta", (F.col("current_net") - F.col("prior_net")).cast(RESULT_MONEY)).withColumn(
-        "pct", _pct(F.col("current_net"), F.col("prior_net"))
-    )
+    delta = (F.col("current_net") - F.col("prior_net")).cast(RESULT_MONEY)
+    r = r.withColumns({"delta": delta, "pct": _pct(F.col("current_net"), F.col("prior_net"))})
     message = intraday_text(
         F.col("report_hour"),
         F.col("legend"),
@@ -219,11 +220,14 @@ BY_TYPE_FIGURES = [f"prior_{b}" for b in TYPE_BUCKETS] + list(TYPE_BUCKETS)
 
 def _type_report(runs: DataFrame, grid: DataFrame, hour_of_run: Column) -> DataFrame:
     runs = runs.withColumn("_grid_hour", hour_of_run)
-    cur = type_figures(grid, "").withColumnRenamed("day", "report_day").withColumnRenamed("hour", "_grid_hour")
-    pri = type_figures(grid, "prior_").withColumnRenamed("day", "prior_day").withColumnRenamed("hour", "_grid_hour")
+    cur = type_figures(grid, "").withColumnsRenamed({"day": "report_day", "hour": "_grid_hour"})
+    pri = type_figures(grid, "prior_").withColumnsRenamed({"day": "prior_day", "hour": "_grid_hour"})
     r = runs.join(cur, ["report_day", "_grid_hour"], "left").join(pri, ["prior_day", "_grid_hour"], "left")
-    return r.withColumn("delta", (F.col("total") - F.col("prior_total")).cast(RESULT_MONEY)).withColumn(
-        "pct", _pct(F.col("total"), F.col("prior_total"))
+    return r.withColumns(
+        {
+            "delta": (F.col("total") - F.col("prior_total")).cast(RESULT_MONEY),
+            "pct": _pct(F.col("total"), F.col("prior_total")),
+        }
     )
 
 
@@ -282,13 +286,12 @@ CASH_COLUMNS = list(rules.CASH_BUCKETS) + ["total"]
 
 def _cash_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_hour: Column) -> DataFrame:
     frame = frame.withColumn("_grid_hour", grid_hour)
-    grid = facts.grid.withColumnRenamed("day", day_col).withColumnRenamed("hour", "_grid_hour")
+    grid = facts.grid.withColumnsRenamed({"day": day_col, "hour": "_grid_hour"})
     chans = facts.channels.withColumnRenamed("day", day_col)
     r = frame.join(grid, [day_col, "_grid_hour"], "left").join(chans, day_col, "left")
-    for b in rules.CASH_BUCKETS:
-        r = r.withColumn(b, F.coalesce(F.col(b), zero_money()).cast(RESULT_MONEY))
-    total = sum((F.col(b) for b in rules.CASH_BUCKETS[1:]), F.col(rules.CASH_BUCKETS[0]))
-    return r.withColumn("total", total.cast(RESULT_MONEY))
+    buckets = {b: F.coalesce(F.col(b), zero_money()).cast(RESULT_MONEY) for b in rules.CASH_BUCKETS}
+    total = sum(buckets.values(), F.lit(0)).cast(RESULT_MONEY)
+    return r.withColumns(buckets).withColumn("total", total)
 
 
 def cash_flow(ledger: Ledger, report_runs: DataFrame, facts: CashFacts | None = None,

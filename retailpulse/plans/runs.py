@@ -25,10 +25,12 @@ def distinct_runs(report_runs: DataFrame, report: str | None = None) -> DataFram
 def with_calendar(runs: DataFrame) -> DataFrame:
     """Adds report_day, report_hour and prior_day to run rows."""
     day = F.to_date("as_of")
-    return (
-        runs.withColumn("report_day", day)
-        .withColumn("report_hour", F.hour("as_of").cast("int"))
-        .withColumn("prior_day", prior_day(day, F.col("basis")))
+    return runs.withColumns(
+        {
+            "report_day": day,
+            "report_hour": F.hour("as_of").cast("int"),
+            "prior_day": prior_day(day, F.col("basis")),
+        }
     )
 
 
@@ -50,11 +52,15 @@ def legend(report: F.Column, basis: F.Column, week: F.Column, day_text: F.Column
 def with_labels(runs: DataFrame, labels: rules.Labels = rules.LABELS) -> DataFrame:
     """Adds week, year, day_text and legend (the run must have report_day)."""
     d = F.col("report_day")
-    return (
-        runs.withColumn("week", report_week(d))
-        .withColumn("year", F.year(d))
-        .withColumn("day_text", F.date_format(d, "dd/MM/yyyy"))
-        .withColumn("legend", legend(F.col("report"), F.col("basis"), F.col("week"), F.col("day_text"), labels))
+    week = report_week(d)
+    day_text = F.date_format(d, "dd/MM/yyyy")
+    return runs.withColumns(
+        {
+            "week": week,
+            "year": F.year(d),
+            "day_text": day_text,
+            "legend": legend(F.col("report"), F.col("basis"), week, day_text, labels),
+        }
     )
 
 
