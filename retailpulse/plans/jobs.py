@@ -22,7 +22,7 @@ from retailpulse.plans import analytics, audits, dispatch, history, models, repo
 from retailpulse.session import checkpoint_dir, table_path
 from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
-from retailpulse.sources.sinks import overwrite_partitions, overwrite_table, read_if_exists, upsert_table
+from retailpulse.sources.sinks import overwrite_partitions, overwrite_table, read_upserted, upsert_table
 from retailpulse.streaming import ledger_streams, message_streams
 from retailpulse.streaming.common import StreamState, extract_sources
 
@@ -54,7 +54,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 def _write_results(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
     """Upsert a report's rows into its results table by run_id and return them."""
     df = _materialize(spark, df)
-    upsert_table(spark, df, table_path(spark, f"report_results/{report}"), ["run_id"])
+    upsert_table(spark, df, table_path(spark, f"results/{report}"), ["run_id"])
     return df
 
 
@@ -227,22 +227,17 @@ def validate_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
     """Merge a batch of task requests into the registry table and return the new registry."""
-    path = table_path(spark, "task_registry")
-    current = read_if_exists(spark, path)
-    if current is not None:
-        checkpoint_dir(spark)
-        current = current.checkpoint(eager=True)  # cut lineage before overwriting the same path
+    path = table_path(spark, "registry/tasks")
+    current = read_upserted(spark, path)
     merged = _materialize(spark, msg_ops.merge_registry(current, raw_tasks))
-    overwrite_table(merged, path)
-    return merged
+    return upsert_table(spark, merged, path, ["task_name"])
 
 
 def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task registry over the requests, upserted into the registry table."""
     raw = _table(spark, base_dir, "raw_tasks")
     registry = _materialize(spark, msg_ops.latest_task_definitions(raw))
-    overwrite_table(registry, table_path(spark, "task_registry"))
-    return registry
+    return upsert_table(spark, registry, table_path(spark, "registry/tasks"), ["task_name"])
 
 
 def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +319,7 @@ def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Send-request bodies of the addressed reports, written to the outbox table."""
     out = _materialize(spark, dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body"))
-    upsert_table(spark, out, table_path(spark, "report_outbox"), ["run_id"])
+    upsert_table(spark, out, table_path(spark, "outbox/reports"), ["run_id"])
     return out
 
 
@@ -338,11 +333,11 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
     results = _report_messages(spark, L, runs)
-    upsert_table(spark, results, table_path(spark, "report_results/messages"), ["run_id"])
+    upsert_table(spark, results, table_path(spark, "results/messages"), ["run_id"])
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
     out = _materialize(spark, addressed)
-    upsert_table(spark, out, table_path(spark, "dispatch_outbox"), ["run_id"])
+    upsert_table(spark, out, table_path(spark, "outbox/dispatch"), ["run_id"])
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 

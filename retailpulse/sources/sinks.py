@@ -49,22 +49,41 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+KEY_BUCKETS = 16
+
+
+def key_bucket(keys: list[str], buckets: int = KEY_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                 buckets: int = KEY_BUCKETS) -> DataFrame:
     """Replace the rows of ``path`` whose keys appear in ``df``, keep the rest, add the new.
 
-    For tables keyed by a run or a name (report results, registries), whose
-    size follows the schedule rather than the ledger.  The merged rows are
-    checkpointed to the shared checkpoint folder before the path is
-    rewritten, so the write never reads the files it replaces.
+    The table is partitioned by a hash bucket of the keys.  Only the buckets
+    holding ``df``'s keys are read, merged and rewritten, with dynamic
+    partition overwrite, so new files replace old ones at job commit and the
+    other buckets are never touched.  The merged rows are checkpointed to the
+    shared checkpoint folder first, so the write never reads the files it
+    replaces.  Returns ``df``.
     """
     from retailpulse.session import checkpoint_dir
 
-    existing = read_if_exists(spark, path, df.schema)
+    new = df.withColumn("key_bucket", key_bucket(keys, buckets))
+    existing = read_if_exists(spark, path)
     if existing is None:
-        merged = df
+        merged = new
     else:
         checkpoint_dir(spark)
-        kept = existing.select(*df.columns).join(df.select(*keys), keys, "left_anti")
-        merged = df.unionByName(kept).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return merged
+        touched = [r[0] for r in new.select("key_bucket").distinct().collect()]  # at most ``buckets`` values
+        old = existing.where(F.col("key_bucket").isin(*touched)).select(*new.columns)
+        kept = old.join(df.select(*keys), keys, "left_anti")
+        merged = new.unionByName(kept).checkpoint(eager=True)
+    overwrite_partitions(merged, path, ["key_bucket"])
+    return df
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by :func:`upsert_table`, without its bucket column."""
+    df = read_if_exists(spark, path)
+    return None if df is None else df.drop("key_bucket")
