@@ -20,7 +20,7 @@ from retailpulse.sources.ledger import Ledger
 RISK_WINDOW_DAYS = 30
 
 
-def _sales_population(ledger: Ledger) -> DataFrame:
+def risk_population(ledger: Ledger) -> DataFrame:
     """Distinct sales passing the sale and active-store tests, with model features."""
     t = sales_ops.active_store_sales(sales_ops.eligible_sales(ledger.tickets), ledger.stores)
     t = t.dropDuplicates(["sale_id"])
@@ -36,7 +36,7 @@ def _sales_population(ledger: Ledger) -> DataFrame:
     )
 
 
-def _labels(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+def risk_labels(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """1 when a commercial cancellation falls within 30 days after the sale."""
     c = sales_ops.commercial_cancellations(cancellations).select("sale_id", "cancel_date")
     hits = (
@@ -67,10 +67,10 @@ def cancellation_risk_model(
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    sales = _sales_population(ledger)
+    sales = risk_population(ledger)
     known_cancels = ledger.cancellations.where(F.col("cancel_date") < F.lit(train_before))
     last_complete = F.date_sub(F.lit(train_before), RISK_WINDOW_DAYS + 1)
-    train = _labels(sales.where(F.col("sale_date") <= last_complete), known_cancels)
+    train = risk_labels(sales.where(F.col("sale_date") <= last_complete), known_cancels)
     score = sales.where(F.col("sale_date").between(F.lit(score_from), F.lit(score_to)))
 
     pipeline = Pipeline(

@@ -218,7 +218,8 @@ def sales_by_type(ledger: Ledger, facts: SalesFacts | None = None) -> DataFrame:
 BY_TYPE_FIGURES = [f"prior_{b}" for b in TYPE_BUCKETS] + list(TYPE_BUCKETS)
 
 
-def _type_report(runs: DataFrame, grid: DataFrame, hour_of_run: Column) -> DataFrame:
+def type_report(runs: DataFrame, grid: DataFrame, hour_of_run: Column) -> DataFrame:
+    """Runs with both days' type figures read at a grid hour, plus delta and pct."""
     runs = runs.withColumn("_grid_hour", hour_of_run)
     cur = type_figures(grid, "").withColumnsRenamed({"day": "report_day", "hour": "_grid_hour"})
     pri = type_figures(grid, "prior_").withColumnsRenamed({"day": "prior_day", "hour": "_grid_hour"})
@@ -241,7 +242,7 @@ def intraday_sales_by_type(
     """Per by-type intraday run: type figures before the run's hour for both days."""
     facts = facts or sales_facts(ledger, scope)
     runs = with_labels(with_calendar(distinct_runs(report_runs, "intraday_by_type")), labels)
-    r = _type_report(runs, facts.by_type, F.col("report_hour") - 1)
+    r = type_report(runs, facts.by_type, F.col("report_hour") - 1)
     r = r.withColumn("message", by_type_text(F.col("report_hour"), F.col("legend"), labels))
     return r.select("run_id", "report_day", "prior_day", "report_hour", *BY_TYPE_FIGURES, "delta", "pct", "message")
 
@@ -256,7 +257,7 @@ def daily_close(
     """Per close run: whole-day type figures for both days and their difference."""
     facts = facts or sales_facts(ledger, scope)
     runs = with_labels(with_calendar(distinct_runs(report_runs, "close")), labels)
-    r = _type_report(runs, facts.by_type, F.lit(24))
+    r = type_report(runs, facts.by_type, F.lit(24))
     r = r.withColumn("message", by_type_text(None, F.col("legend"), labels))
     return r.select("run_id", "report_day", "prior_day", *BY_TYPE_FIGURES, "delta", "pct", "message")
 
@@ -284,7 +285,8 @@ def cash_facts(ledger: Ledger) -> CashFacts:
 CASH_COLUMNS = list(rules.CASH_BUCKETS) + ["total"]
 
 
-def _cash_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_hour: Column) -> DataFrame:
+def cash_report_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_hour: Column) -> DataFrame:
+    """Rows of ``frame`` with the eleven cash buckets of their day at a grid hour, and the total."""
     frame = frame.withColumn("_grid_hour", grid_hour)
     grid = facts.grid.withColumnsRenamed({"day": day_col, "hour": "_grid_hour"})
     chans = facts.channels.withColumnRenamed("day", day_col)
@@ -299,7 +301,7 @@ def cash_flow(ledger: Ledger, report_runs: DataFrame, facts: CashFacts | None =
     """Per cash-flow run: the day's cash so far in eleven buckets and a total."""
     facts = facts or cash_facts(ledger)
     runs = with_calendar(distinct_runs(report_runs, "cash_flow"))
-    r = _cash_figures(runs, facts, "report_day", F.col("report_hour") - 1)
+    r = cash_report_figures(runs, facts, "report_day", F.col("report_hour") - 1)
     r = r.withColumn("message", cash_flow_text(labels))
     return r.select("run_id", "report_day", "report_hour", *CASH_COLUMNS, "message")
 
@@ -314,5 +316,5 @@ def cash_totals(ledger: Ledger, facts: CashFacts | None = None) -> DataFrame:
         .where(F.col("day").isNotNull())
         .distinct()
     )
-    r = _cash_figures(days, facts, "day", F.lit(23))
+    r = cash_report_figures(days, facts, "day", F.lit(23))
     return r.select("day", *CASH_COLUMNS)

@@ -56,7 +56,7 @@ def test_date_filter_and_pruning_reach_the_scan(spark, inputs):
 def test_risk_model_auc(spark, inputs):
     _, L, _ = inputs
     risk = models.cancellation_risk_model(L)
-    labels = models._labels(models._sales_population(L), L.cancellations).select("sale_id", "label")
+    labels = models.risk_labels(models.risk_population(L), L.cancellations).select("sale_id", "label")
     scored = risk.join(labels, "sale_id")
     assert scored.count() == risk.count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
