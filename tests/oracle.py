@@ -44,3 +44,22 @@ def compare(spark_df, folder: str, sql: str, key: list[str]) -> None:
             if c in row and not _same(row[c], v):
                 bad.append((k, c, row[c], v))
     assert not bad, bad[:10]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return Decimal(v).normalize()
+    return v
+
+
+def compare_bag(spark_df, folder: str, sql: str) -> None:
+    """Equal as multisets of rows (floats to six places), for outputs without a key."""
+    from collections import Counter
+
+    cols, rows = duck_rows(folder, sql)
+    got_rows = spark_df.select(*cols).collect()
+    expected = Counter(tuple(_norm(v) for v in r) for r in rows)
+    got = Counter(tuple(_norm(v) for v in r) for r in got_rows)
+    assert got == expected, (list((got - expected).items())[:5], list((expected - got).items())[:5])
