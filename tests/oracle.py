@@ -63,3 +63,12 @@ def compare_bag(spark_df, folder: str, sql: str) -> None:
     expected = Counter(tuple(_norm(v) for v in r) for r in rows)
     got = Counter(tuple(_norm(v) for v in r) for r in got_rows)
     assert got == expected, (list((got - expected).items())[:5], list((expected - got).items())[:5])
+
+
+def rank_ok(values, q, got) -> bool:
+    """True when ``got`` sits at a rank within q*n +/- 0.01*n of ``values`` (ties take any of their ranks)."""
+    n = len(values)
+    s = sorted(values)
+    lo = sum(1 for v in s if v < got) + 1
+    hi = sum(1 for v in s if v <= got)
+    return hi >= lo and (lo <= q * n + 0.01 * n + 1) and (hi >= q * n - 0.01 * n)

@@ -9,6 +9,7 @@ import pytest
 from retailpulse.operators import messages as M
 from retailpulse.sources.ledger import read_table
 from tests import bruteforce
+from tests.oracle import rank_ok
 
 
 def _pd(df):
@@ -142,14 +143,6 @@ def test_rejects_summary(tables):
     assert got == {k: len(v) for k, v in expected.items()}
 
 
-def _rank_ok(values, q, got):
-    n = len(values)
-    s = sorted(values)
-    lo = sum(1 for v in s if v < got) + 1
-    hi = sum(1 for v in s if v <= got)
-    return hi >= lo and (lo <= q * n + 0.01 * n + 1) and (hi >= q * n - 0.01 * n)
-
-
 def test_latency_quantiles(tables):
     t, _, _, deliveries, ack_map, _ = tables
     per_day = defaultdict(list)
@@ -162,7 +155,7 @@ def test_latency_quantiles(tables):
     for day, values in per_day.items():
         r = got[day]
         assert r.acked == len(values)
-        assert _rank_ok(values, 0.5, r.p50) and _rank_ok(values, 0.95, r.p95)
+        assert rank_ok(values, 0.5, r.p50) and rank_ok(values, 0.95, r.p95)
 
 
 def test_distinct_recipients(tables):
