@@ -53,9 +53,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def _write_results(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
     """Upsert a report's rows into its results table by run_id and return them."""
-    df = _materialize(spark, df)
-    upsert_table(spark, df, table_path(spark, f"results/{report}"), ["run_id"])
-    return df
+    return upsert_table(spark, df, table_path(spark, f"results/{report}"), ["run_id"])
 
 
 # ------------------------------------------------------------ ledger operators
@@ -229,15 +227,13 @@ def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
     """Merge a batch of task requests into the registry table and return the new registry."""
     path = table_path(spark, "registry/tasks")
     current = read_upserted(spark, path)
-    merged = _materialize(spark, msg_ops.merge_registry(current, raw_tasks))
-    return upsert_table(spark, merged, path, ["task_name"])
+    return upsert_table(spark, msg_ops.merge_registry(current, raw_tasks), path, ["task_name"])
 
 
 def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task registry over the requests, upserted into the registry table."""
     raw = _table(spark, base_dir, "raw_tasks")
-    registry = _materialize(spark, msg_ops.latest_task_definitions(raw))
-    return upsert_table(spark, registry, table_path(spark, "registry/tasks"), ["task_name"])
+    return upsert_table(spark, msg_ops.latest_task_definitions(raw), table_path(spark, "registry/tasks"), ["task_name"])
 
 
 def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,9 +314,8 @@ def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Send-request bodies of the addressed reports, written to the outbox table."""
-    out = _materialize(spark, dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body"))
-    upsert_table(spark, out, table_path(spark, "outbox/reports"), ["run_id"])
-    return out
+    out = dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body")
+    return upsert_table(spark, out, table_path(spark, "outbox/reports"), ["run_id"])
 
 
 def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,12 +327,10 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    results = _report_messages(spark, L, runs)
-    upsert_table(spark, results, table_path(spark, "results/messages"), ["run_id"])
+    results = upsert_table(spark, _report_messages(spark, L, runs), table_path(spark, "results/messages"), ["run_id"])
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
-    out = _materialize(spark, addressed)
-    upsert_table(spark, out, table_path(spark, "outbox/dispatch"), ["run_id"])
+    out = upsert_table(spark, addressed, table_path(spark, "outbox/dispatch"), ["run_id"])
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 

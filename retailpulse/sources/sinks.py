@@ -49,38 +49,40 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-KEY_BUCKETS = 16
-
-
-def key_bucket(keys: list[str], buckets: int = KEY_BUCKETS) -> F.Column:
+def key_bucket(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                 buckets: int = KEY_BUCKETS) -> DataFrame:
+def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], buckets: int = 1) -> DataFrame:
     """Replace the rows of ``path`` whose keys appear in ``df``, keep the rest, add the new.
 
-    The table is partitioned by a hash bucket of the keys.  Only the buckets
-    holding ``df``'s keys are read, merged and rewritten, with dynamic
-    partition overwrite, so new files replace old ones at job commit and the
-    other buckets are never touched.  The merged rows are checkpointed to the
-    shared checkpoint folder first, so the write never reads the files it
-    replaces.  Returns ``df``.
+    The table is partitioned by a hash bucket of the keys and written with
+    dynamic partition overwrite, so new files replace old ones at job commit
+    and buckets without new keys are never touched.  ``df`` and the kept
+    rows are checkpointed together into the shared checkpoint folder before
+    the write, so the write never reads the files it replaces and ``df`` is
+    computed once.  Returns ``df``'s rows, read from that checkpoint.
+
+    One bucket suits tables sized by the schedule or the task list; give a
+    larger table more buckets so an upsert rewrites only what it touches.
     """
     from retailpulse.session import checkpoint_dir
 
-    new = df.withColumn("key_bucket", key_bucket(keys, buckets))
+    checkpoint_dir(spark)
+    new = df.withColumn("key_bucket", key_bucket(keys, buckets)).withColumn("_new", F.lit(True))
     existing = read_if_exists(spark, path)
     if existing is None:
         merged = new
     else:
-        checkpoint_dir(spark)
-        touched = [r[0] for r in new.select("key_bucket").distinct().collect()]  # at most ``buckets`` values
-        old = existing.where(F.col("key_bucket").isin(*touched)).select(*new.columns)
-        kept = old.join(df.select(*keys), keys, "left_anti")
-        merged = new.unionByName(kept).checkpoint(eager=True)
-    overwrite_partitions(merged, path, ["key_bucket"])
-    return df
+        old = existing
+        if buckets > 1:
+            touched = [r[0] for r in new.select("key_bucket").distinct().collect()]  # at most ``buckets`` values
+            old = old.where(F.col("key_bucket").isin(*touched))
+        kept = old.select(*df.columns, "key_bucket").join(df.select(*keys), keys, "left_anti")
+        merged = new.unionByName(kept.withColumn("_new", F.lit(False)))
+    merged = merged.checkpoint(eager=True)
+    overwrite_partitions(merged.drop("_new"), path, ["key_bucket"])
+    return merged.where("_new").drop("_new", "key_bucket")
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
