@@ -231,9 +231,14 @@ def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
 
 
 def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The task registry over the requests, upserted into the registry table."""
+    """The last accepted definition per task name over the requests.
+
+    The registry table is merged with them, so a definition newer than any
+    of these requests, registered by an earlier batch, stays in place.
+    """
     raw = _table(spark, base_dir, "raw_tasks")
-    return upsert_table(spark, msg_ops.latest_task_definitions(raw), table_path(spark, "registry/tasks"), ["task_name"])
+    _upsert_registry(spark, raw)
+    return msg_ops.latest_task_definitions(raw)
 
 
 def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -168,3 +168,33 @@ def test_outbox_body_round_trip(spark):
                                         F.col("msg").alias("t")), "request_id").collect()
     for r in joined:
         assert r.valid and r.phones == r.p and r.mails == r.m and r.msg == r.t
+
+
+def test_registry_job_keeps_newer_definitions(spark, tmp_path):
+    from retailpulse.plans import jobs
+    from retailpulse.session import OUTPUT_DIR_CONF
+    from retailpulse.sources.sinks import read_upserted
+
+    previous = spark.conf.get(OUTPUT_DIR_CONF, None)
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path / "out"))
+    try:
+        # Task bodies invented for the test: a newer definition arrives first.
+        def folder(name, rows):
+            d = tmp_path / name
+            d.mkdir()
+            spark.createDataFrame(rows, schemas.RAW_MESSAGES).write.parquet(str(d / "raw_tasks.parquet"))
+            return str(d)
+
+        body = '{{"operation":"add","task_name":"a","phones":[],"mails":[],"cron":"c","sql":"{}"}}'
+        newer = folder("b1", [(2, datetime(2014, 6, 12), body.format("new"))])
+        older = folder("b2", [(1, datetime(2014, 6, 11), body.format("old"))])
+        jobs.task_registration(spark, newer)
+        got = jobs.latest_task_definitions(spark, older).collect()
+        assert [r.sql for r in got] == ["old"]
+        registry = read_upserted(spark, str(tmp_path / "out" / "registry" / "tasks")).collect()
+        assert [(r.task_name, r.sql) for r in registry] == [("a", "new")]
+    finally:
+        if previous:
+            spark.conf.set(OUTPUT_DIR_CONF, previous)
+        else:
+            spark.conf.unset(OUTPUT_DIR_CONF)
