@@ -162,14 +162,19 @@ def signed_legs(
     cancellations: DataFrame,
     stores: DataFrame,
     scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    reversal_tickets: DataFrame | None = None,
 ) -> DataFrame:
     """Positive sale legs and negative commercial-cancellation legs, bag union.
 
     ``loaded_at`` is when the leg became known: the ticket's load time for a
     sale, the later of the cancellation's and the ticket's for a reversal.
     The cancellation side is not limited by the ticket's date.
+    ``reversal_tickets`` (default ``tickets``) is where cancellations look
+    their tickets up, for callers that read a narrower set of tickets for the
+    sale leg than for the lookup.
     """
     base = counted_tickets(tickets, stores, scope)
+    lookup = base if reversal_tickets is None else counted_tickets(reversal_tickets, stores, scope)
     sales = base.where(eligible_condition()).select(
         F.col("sale_date").alias("day"),
         F.lit(1).alias("sign"),
@@ -185,7 +190,7 @@ def signed_legs(
         "sale_id", F.col("cancel_date").alias("day"), F.col("loaded_at").alias("cancel_loaded_at")
     )
     reversals = cancels.join(
-        base.select("sale_id", "store_id", "sale_type", "sale_time_s", "amount", "reduced", "loaded_at"),
+        lookup.select("sale_id", "store_id", "sale_type", "sale_time_s", "amount", "reduced", "loaded_at"),
         "sale_id",
         "inner",
     ).select(
