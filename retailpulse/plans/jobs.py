@@ -215,6 +215,7 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         rejects.withColumn("received_day", F.to_date("received_at")),
         table_path(spark, "request_rejects"),
         ["received_day"],
+        spread=8,
     )
     return v
 

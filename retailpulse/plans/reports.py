@@ -8,6 +8,7 @@ broadcasts them once their real size is known.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -271,14 +272,23 @@ class CashFacts:
     channels: DataFrame
 
 
-def cash_facts(ledger: Ledger) -> CashFacts:
-    receipts = cash_ops.sale_receipts(ledger.tickets, ledger.credits).select(
+def cash_facts(ledger: Ledger, keep_day: Callable[[Column], Column] | None = None) -> CashFacts:
+    """Hour grid of sale-time cash and the day's collections by channel.
+
+    ``keep_day`` limits the facts to some business days; it filters each
+    fact table on its own date, while refunds and payments still find their
+    tickets of any date.
+    """
+    def dated(df: DataFrame, col: str) -> DataFrame:
+        return df if keep_day is None else df.where(keep_day(F.col(col)))
+
+    receipts = cash_ops.sale_receipts(dated(ledger.tickets, "sale_date"), ledger.credits).select(
         F.col("sale_date").alias("day"), "sale_time_s", "bucket", "value"
     )
-    refunds = cash_ops.refund_outflows(ledger.cancellations, ledger.tickets).select(
+    refunds = cash_ops.refund_outflows(dated(ledger.cancellations, "cancel_date"), ledger.tickets).select(
         F.col("cancel_date").alias("day"), "sale_time_s", "bucket", "value"
     )
-    channels = cash_ops.collection_channels(ledger.payments, ledger.credits, ledger.tickets)
+    channels = cash_ops.collection_channels(dated(ledger.payments, "pay_date"), ledger.credits, ledger.tickets)
     return CashFacts(grid=cash_grid(receipts, refunds), channels=channel_days(channels))
 
 
