@@ -96,32 +96,45 @@ INTRADAY_COLUMNS = [
 ]
 
 
+def both_days(runs: DataFrame, grid: DataFrame, grid_hour: Column, columns: list[str]) -> DataFrame:
+    """Grid figures of each run's report day and prior day, joined to the grid once.
+
+    Each run becomes two (day, grid hour) keys, the keys are joined to the
+    grid in one join, and the figures fold back to one row per run as
+    ``<col>`` (report day) and ``prior_<col>``.  Reading the grid once keeps
+    the ledger scan under it to a single pass.
+    """
+    keys = runs.select(
+        "run_id",
+        grid_hour.alias("_grid_hour"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("_current"), F.col("report_day").alias("day")),
+                F.struct(F.lit(False).alias("_current"), F.col("prior_day").alias("day")),
+            )
+        ).alias("_k"),
+    ).select("run_id", "_grid_hour", "_k.*")
+    g = grid.select("day", F.col("hour").alias("_grid_hour"), *columns)
+    joined = keys.join(g, ["day", "_grid_hour"], "left")
+    aggs = []
+    for c in columns:
+        aggs.append(F.max(F.when(F.col("_current"), F.col(c))).alias(c))
+        aggs.append(F.max(F.when(~F.col("_current"), F.col(c))).alias(f"prior_{c}"))
+    return joined.groupBy("run_id").agg(*aggs)
+
+
 def intraday_totals(runs: DataFrame, grid: DataFrame) -> DataFrame:
     """Adds current_net / prior_net (and operations) to runs with report_day, prior_day, report_hour."""
-    g = grid.select(
-        F.col("day"), (F.col("hour") + 1).alias("report_hour"), F.col("running_net"), F.col("running_ops")
-    )
-    cur = g.select(
-        F.col("day").alias("report_day"),
-        "report_hour",
-        F.col("running_net").alias("current_net"),
-        F.col("running_ops").alias("current_ops"),
-    )
-    pri = g.select(
-        F.col("day").alias("prior_day"),
-        "report_hour",
-        F.col("running_net").alias("prior_net"),
-        F.col("running_ops").alias("prior_ops"),
-    )
-    r = runs.join(cur, ["report_day", "report_hour"], "left").join(pri, ["prior_day", "report_hour"], "left")
+    figures = both_days(runs, grid, F.col("report_hour") - 1, ["running_net", "running_ops"])
+    r = runs.join(figures, "run_id", "left")
     return r.withColumns(
         {
-            "current_net": F.coalesce("current_net", zero_money()).cast(RESULT_MONEY),
-            "prior_net": F.coalesce("prior_net", zero_money()).cast(RESULT_MONEY),
-            "current_ops": F.coalesce("current_ops", F.lit(0)).cast("long"),
-            "prior_ops": F.coalesce("prior_ops", F.lit(0)).cast("long"),
+            "current_net": F.coalesce("running_net", zero_money()).cast(RESULT_MONEY),
+            "prior_net": F.coalesce("prior_running_net", zero_money()).cast(RESULT_MONEY),
+            "current_ops": F.coalesce("running_ops", F.lit(0)).cast("long"),
+            "prior_ops": F.coalesce("prior_running_ops", F.lit(0)).cast("long"),
         }
-    )
+    ).drop("running_net", "prior_running_net", "running_ops", "prior_running_ops")
 
 
 def intraday_sales(
@@ -221,10 +234,8 @@ BY_TYPE_FIGURES = [f"prior_{b}" for b in TYPE_BUCKETS] + list(TYPE_BUCKETS)
 
 def type_report(runs: DataFrame, grid: DataFrame, hour_of_run: Column) -> DataFrame:
     """Runs with both days' type figures read at a grid hour, plus delta and pct."""
-    runs = runs.withColumn("_grid_hour", hour_of_run)
-    cur = type_figures(grid, "").withColumnsRenamed({"day": "report_day", "hour": "_grid_hour"})
-    pri = type_figures(grid, "prior_").withColumnsRenamed({"day": "prior_day", "hour": "_grid_hour"})
-    r = runs.join(cur, ["report_day", "_grid_hour"], "left").join(pri, ["prior_day", "_grid_hour"], "left")
+    figures = both_days(runs, type_figures(grid, ""), hour_of_run, list(TYPE_BUCKETS))
+    r = runs.join(figures, "run_id", "left")
     return r.withColumns(
         {
             "delta": (F.col("total") - F.col("prior_total")).cast(RESULT_MONEY),
