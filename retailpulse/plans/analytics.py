@@ -60,8 +60,11 @@ def weekly_sales_summary(ledger: Ledger) -> DataFrame:
         F.sum("sign").cast("long").alias("operations"),
         F.count_distinct("day").cast("int").alias("days"),
     )
-    prior = w.select((F.col("week_year") + 1).alias("week_year"), "week", F.col("net").alias("prior_net"))
-    return w.join(prior, ["week_year", "week"], "left")
+    # The same week number a year earlier is the previous row of its week
+    # number when years are consecutive; one window, no self-join.
+    by_week = Window.partitionBy("week").orderBy("week_year")
+    prior = F.when(F.lag("week_year").over(by_week) == F.col("week_year") - 1, F.lag("net").over(by_week))
+    return w.withColumn("prior_net", prior)
 
 
 def monthly_sales_by_type(ledger: Ledger) -> DataFrame:
@@ -75,17 +78,27 @@ def monthly_sales_by_type(ledger: Ledger) -> DataFrame:
 def store_growth_top10(ledger: Ledger, year: int = 2014, top: int = 10) -> DataFrame:
     """Per day of a year, the stores whose close total grew most against 364 days earlier."""
     totals = store_daily_close(ledger).select("store_id", "day", "total")
-    cur = totals.where(F.year("day") == year)
-    prev = totals.select(
-        "store_id", F.date_add("day", WEEKDAY_LAG_DAYS).alias("day"), F.col("total").alias("prior_total")
-    ).where(F.year("day") == year)
-    days = cur.select("day").distinct()
-    pairs = cur.join(prev, ["store_id", "day"], "full_outer").join(days, "day", "left_semi")
-    pairs = pairs.select(
+    # Each store-day total counts as the current total of its day and as the
+    # prior total of the day 364 days later; one aggregation pairs them.
+    roles = F.array(
+        F.struct(F.col("day").alias("d"), F.col("total").alias("cur"), F.lit(None).cast(RESULT_MONEY).alias("pri")),
+        F.struct(F.date_add("day", WEEKDAY_LAG_DAYS).alias("d"), F.lit(None).cast(RESULT_MONEY).alias("cur"),
+                 F.col("total").alias("pri")),
+    )
+    pairs = (
+        totals.select("store_id", F.explode(roles).alias("r"))
+        .select("store_id", "r.*")
+        .where(F.year("d") == year)
+        .groupBy("store_id", F.col("d").alias("day"))
+        .agg(F.max("cur").alias("cur"), F.max("pri").alias("pri"))
+    )
+    # Days of the year with any close rows: some store has a current total.
+    day_has_rows = F.max(F.col("cur").isNotNull().cast("int")).over(Window.partitionBy("day"))
+    pairs = pairs.withColumn("_day_has_rows", day_has_rows).where("_day_has_rows = 1").select(
         "day",
         "store_id",
-        F.coalesce("total", zero_money()).cast(RESULT_MONEY).alias("total"),
-        F.coalesce("prior_total", zero_money()).cast(RESULT_MONEY).alias("prior_total"),
+        F.coalesce("cur", zero_money()).cast(RESULT_MONEY).alias("total"),
+        F.coalesce("pri", zero_money()).cast(RESULT_MONEY).alias("prior_total"),
     ).withColumn("growth", (F.col("total") - F.col("prior_total")).cast(RESULT_MONEY))
     order = Window.partitionBy("day").orderBy(F.col("growth").desc(), F.col("store_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
