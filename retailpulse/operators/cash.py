@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailpulse import rules
 from retailpulse.functions.codes import norm_code, starts_with_any
-from retailpulse.operators.sales import CANCEL_COLUMNS, TICKET_COLUMNS, cash_cancellations
+from retailpulse.operators.sales import CANCEL_COLUMNS, HOUR_SECONDS, TICKET_COLUMNS, cash_cancellations
 
 
 def sale_bucket(sale_type: Column) -> Column:
@@ -111,3 +111,71 @@ def collection_channels(payments: DataFrame, credits: DataFrame, tickets: DataFr
         channel_bucket(F.col("jurisdiction"), F.col("collector"), F.col("credit_collector")).alias("bucket"),
         (F.col("principal") + F.col("interest")).cast("decimal(14,2)").alias("value"),
     )
+
+
+# Hour given to whole-day collections in the cash hour grid: before any sale
+# hour, so a report at any hour counts the day's collections.
+WHOLE_DAY_HOUR = -1
+
+
+def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame, credits: DataFrame,
+              lookup_tickets: DataFrame | None = None) -> DataFrame:
+    """Every cash movement as (day, hour, bucket, value), looking tickets up once.
+
+    Receipts come from the tickets themselves.  Refunds and collections both
+    need the ticket they refer to (its type and time, or its store), so they
+    are unioned and joined to the tickets in a single join.  Refunds carry
+    their ticket's sale hour; collections carry ``WHOLE_DAY_HOUR``.
+    ``lookup_tickets`` (default ``tickets``) is where refunds and payments
+    find their tickets.
+    """
+    lookup = tickets if lookup_tickets is None else lookup_tickets
+    receipts = sale_receipts(tickets, credits).select(
+        F.col("sale_date").alias("day"), "sale_time_s", "bucket", "value"
+    )
+    refunds = cash_cancellations(cancellations).select(
+        "sale_id",
+        F.col("cancel_date").alias("day"),
+        F.lit(True).alias("at_sale_time"),
+        F.lit(None).cast("string").alias("channel"),
+        (-(F.col("refund_down") + F.col("refund_down_rest") + F.col("refund_principal") + F.col("refund_interest")))
+        .cast("decimal(14,2)")
+        .alias("value"),
+    )
+    pay = payments.where(
+        ~starts_with_any(norm_code("pay_point"), rules.EXCLUDED_PAY_POINT_PREFIXES)
+        & ~norm_code("pay_point").isin(*rules.EXCLUDED_PAY_POINTS)
+    ).join(credits.select("sale_id", "jurisdiction", F.col("collector").alias("credit_collector")), "sale_id", "inner")
+    collections = pay.select(
+        "sale_id",
+        F.col("pay_date").alias("day"),
+        F.lit(False).alias("at_sale_time"),
+        channel_bucket(F.col("jurisdiction"), F.col("collector"), F.col("credit_collector")).alias("channel"),
+        (F.col("principal") + F.col("interest")).cast("decimal(14,2)").alias("value"),
+    )
+    t = lookup.select(
+        "sale_id",
+        "sale_time_s",
+        sale_bucket(norm_code("sale_type")).alias("type_bucket"),
+        norm_code("store_id").startswith(rules.COLLECTION_STORE_PREFIX).alias("collection_store"),
+    )
+    referred = refunds.unionByName(collections).join(t, "sale_id", "inner")
+    referred = referred.where(
+        F.when(F.col("at_sale_time"), F.col("type_bucket").isNotNull()).otherwise(F.coalesce("collection_store", F.lit(False)))
+    ).select(
+        "day",
+        F.when(F.col("at_sale_time"), F.col("sale_time_s")).alias("sale_time_s"),
+        F.when(F.col("at_sale_time"), F.col("type_bucket")).otherwise(F.col("channel")).alias("bucket"),
+        "value",
+        "at_sale_time",
+    )
+    return receipts.withColumn("at_sale_time", F.lit(True)).unionByName(referred).select(
+        "day",
+        F.when(F.col("at_sale_time"), F.floor(F.col("sale_time_s") / HOUR_SECONDS)).otherwise(F.lit(WHOLE_DAY_HOUR))
+        .cast("int")
+        .alias("hour"),
+        "sale_time_s",
+        "at_sale_time",
+        "bucket",
+        "value",
+    )

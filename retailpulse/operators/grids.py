@@ -99,17 +99,18 @@ def type_grid(atoms: DataFrame) -> DataFrame:
     return cumulate(hourly, sums, 0, 24).select("day", "hour", *sums)
 
 
-def cash_grid(receipts: DataFrame, refunds: DataFrame) -> DataFrame:
-    """(day, hour 0..23): running sale-time cash buckets (receipts less refunds).
+def cash_grid(rows: DataFrame) -> DataFrame:
+    """(day, hour -1..23): running cash per bucket, from :func:`~retailpulse.operators.cash.cash_rows`.
 
-    ``receipts`` and ``refunds`` carry (day, sale_time_s, bucket, value).  The
-    row at hour h counts rows with sale_time_s < 3600 * (h + 1).
+    The row at hour h counts sale-time rows with sale_time_s < 3600 * (h + 1)
+    and every whole-day collection (hour -1), so hour -1 is a report before
+    the first hour and hour 23 the whole day.
     """
-    rows = receipts.unionByName(refunds).where(F.col("sale_time_s") < DAY_SECONDS)
-    aggs = [F.sum(F.when(F.col("bucket") == b, F.col("value"))).alias(b) for b in rules.SALE_BUCKETS]
-    hourly = rows.groupBy("day", hour_of().alias("hour")).agg(*aggs)
-    grid = cumulate(hourly, list(rules.SALE_BUCKETS), 0, 23)
-    return grid.select("day", "hour", *[F.col(b).cast("decimal(38,2)").alias(b) for b in rules.SALE_BUCKETS])
+    kept = rows.where(~F.col("at_sale_time") | (F.col("sale_time_s") < DAY_SECONDS))
+    aggs = [F.sum(F.when(F.col("bucket") == b, F.col("value"))).alias(b) for b in rules.CASH_BUCKETS]
+    hourly = kept.groupBy("day", "hour").agg(*aggs)
+    grid = cumulate(hourly, list(rules.CASH_BUCKETS), -1, 23)
+    return grid.select("day", "hour", *[F.col(b).cast("decimal(38,2)").alias(b) for b in rules.CASH_BUCKETS])
 
 
 def channel_days(channels: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailpulse import rules
 from retailpulse.functions.money import RESULT_MONEY, net_from_gross, zero_money
 from retailpulse.operators import cash as cash_ops
-from retailpulse.operators.grids import TYPE_BUCKETS, cash_grid, channel_days, intraday_grid, type_grid
+from retailpulse.operators.grids import TYPE_BUCKETS, cash_grid, intraday_grid, type_grid
 from retailpulse.operators.sales import leg_atoms, signed_legs
 from retailpulse.plans.render import by_type_text, cash_flow_text, intraday_text
 from retailpulse.plans.runs import distinct_runs, with_calendar, with_labels
@@ -279,28 +279,30 @@ def daily_close(
 
 @dataclass
 class CashFacts:
+    """Hour grid (day, hour -1..23) of the eleven cash buckets."""
+
     grid: DataFrame
-    channels: DataFrame
 
 
-def cash_facts(ledger: Ledger, keep_day: Callable[[Column], Column] | None = None) -> CashFacts:
+def cash_facts(ledger: Ledger, keep_day: Callable[[Column], Column] | None = None,
+               lookup_tickets: DataFrame | None = None) -> CashFacts:
     """Hour grid of sale-time cash and the day's collections by channel.
 
     ``keep_day`` limits the facts to some business days; it filters each
     fact table on its own date, while refunds and payments still find their
-    tickets of any date.
+    tickets of any date (in ``lookup_tickets`` when given).
     """
     def dated(df: DataFrame, col: str) -> DataFrame:
         return df if keep_day is None else df.where(keep_day(F.col(col)))
 
-    receipts = cash_ops.sale_receipts(dated(ledger.tickets, "sale_date"), ledger.credits).select(
-        F.col("sale_date").alias("day"), "sale_time_s", "bucket", "value"
-    )
-    refunds = cash_ops.refund_outflows(dated(ledger.cancellations, "cancel_date"), ledger.tickets).select(
-        F.col("cancel_date").alias("day"), "sale_time_s", "bucket", "value"
+    rows = cash_ops.cash_rows(
+        dated(ledger.tickets, "sale_date"),
+        dated(ledger.cancellations, "cancel_date"),
+        dated(ledger.payments, "pay_date"),
+        ledger.credits,
+        lookup_tickets=ledger.tickets if lookup_tickets is None else lookup_tickets,
     )
-    channels = cash_ops.collection_channels(dated(ledger.payments, "pay_date"), ledger.credits, ledger.tickets)
-    return CashFacts(grid=cash_grid(receipts, refunds), channels=channel_days(channels))
+    return CashFacts(grid=cash_grid(rows))
 
 
 CASH_COLUMNS = list(rules.CASH_BUCKETS) + ["total"]
@@ -310,8 +312,7 @@ def cash_report_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_h
     """Rows of ``frame`` with the eleven cash buckets of their day at a grid hour, and the total."""
     frame = frame.withColumn("_grid_hour", grid_hour)
     grid = facts.grid.withColumnsRenamed({"day": day_col, "hour": "_grid_hour"})
-    chans = facts.channels.withColumnRenamed("day", day_col)
-    r = frame.join(grid, [day_col, "_grid_hour"], "left").join(chans, day_col, "left")
+    r = frame.join(grid, [day_col, "_grid_hour"], "left")
     buckets = {b: F.coalesce(F.col(b), zero_money()).cast(RESULT_MONEY) for b in rules.CASH_BUCKETS}
     total = sum(buckets.values(), F.lit(0)).cast(RESULT_MONEY)
     return r.withColumns(buckets).withColumn("total", total)
