@@ -154,9 +154,6 @@ def counted_tickets(tickets: DataFrame, stores: DataFrame, scope: rules.StoreSco
     return t.withColumn("reduced", is_reduced_rate(F.col("store_id"), F.col("sale_date")))
 
 
-LEG_COLUMNS = ["day", "sign", "sale_id", "store_id", "sale_type", "sale_time_s", "amount", "reduced", "loaded_at"]
-
-
 def signed_legs(
     tickets: DataFrame,
     cancellations: DataFrame,
