@@ -333,7 +333,10 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    results = upsert_table(spark, _report_messages(spark, L, runs), table_path(spark, "results/messages"), ["run_id"])
+    facts = reports.sales_facts(L, shared=True).persist()
+    messages = dispatch.report_messages(L, runs, facts=facts)
+    results = upsert_table(spark, messages, table_path(spark, "results/messages"), ["run_id"])
+    facts.unpersist()
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
     out = upsert_table(spark, addressed, table_path(spark, "outbox/dispatch"), ["run_id"])
