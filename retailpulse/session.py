@@ -51,10 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     single-machine runs); a cluster session without one is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
-    current = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get(CHECKPOINT_DIR_CONF, None) or context_dir
     if current:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running retailpulse jobs")
