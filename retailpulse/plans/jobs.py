@@ -212,9 +212,9 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     v = msg_ops.validate_requests(_table(spark, base_dir, "raw_requests"))
     rejects = v.where(~F.col("valid")).select("request_id", "received_at", "reason")
     overwrite_partitions(
-        rejects.withColumn("received_day", F.to_date("received_at")),
-        table_path(spark, "request_rejects"),
-        ["received_day"],
+        rejects.withColumn("received_month", F.date_format("received_at", "yyyy-MM")),
+        table_path(spark, "rejects/requests"),
+        ["received_month"],
         spread=8,
     )
     return v
