@@ -60,72 +60,89 @@ def _write_results(spark: SparkSession, df: DataFrame, report: str) -> DataFrame
 
 
 def scan_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket rows of the example report dates, read with the declared schema."""
     return ledger_src.scan_ledger(spark, base_dir, SCAN_EXAMPLE_DATES)
 
 
 def eligible_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets that count as sales (positive amount, type other than 0A)."""
     return sales_ops.eligible_sales(_table(spark, base_dir, "sale_tickets"))
 
 
 def store_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets of stores inside the shipped store scope."""
     return sales_ops.store_scope(_table(spark, base_dir, "sale_tickets"), rules.SHIPPED_SCOPE)
 
 
 def time_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets before the example report hour and up to 24:00:00, one row per passing form."""
     return sales_ops.time_cutoff_forms(_table(spark, base_dir, "sale_tickets"), CUTOFF_EXAMPLE_HOUR)
 
 
 def cancellation_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cancellations per purpose: commercial causes for sales, all but A1 for cash."""
     return sales_ops.cancellation_scope(_table(spark, base_dir, "cancellations"))
 
 
 def net_of_tax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticket's amount without sales tax."""
     return sales_ops.net_of_tax(_table(spark, base_dir, "sale_tickets"))
 
 
 def active_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets of active stores."""
     return sales_ops.active_store_sales(_table(spark, base_dir, "sale_tickets"), _table(spark, base_dir, "stores"))
 
 
 def cancelled_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cancellation with every ticket row of its sale."""
     return sales_ops.cancelled_sales(_table(spark, base_dir, "cancellations"), _table(spark, base_dir, "sale_tickets"))
 
 
 def sales_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted sales per day and exact sale time, net rounded to cents."""
     return sales_ops.sales_by_time(_table(spark, base_dir, "sale_tickets"), _table(spark, base_dir, "stores"))
 
 
 def reversals_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commercial cancellations per cancellation day and original sale time, negated."""
     L = _ledger(spark, base_dir)
     return sales_ops.reversals_by_time(L.cancellations, L.tickets, L.stores)
 
 
 def signed_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close-form sale and cancellation legs with signed net."""
     L = _ledger(spark, base_dir)
     return sales_ops.signed_ledger(L.tickets, L.cancellations, L.stores)
 
 
 def sales_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-day net sales per type column and in total."""
     return reports.sales_by_type(_ledger(spark, base_dir))
 
 
 def zero_fill_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both compared days of every intraday run, zero when empty."""
     return reports.zero_fill_periods(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
 def period_variation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Difference, percent, sign and show-percent flag of every intraday run."""
     return reports.period_variation(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
 def comparison_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's report day, hour and comparison day."""
     return run_plans.comparison_calendar(_table(spark, base_dir, "report_runs"))
 
 
 def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's week number, year, printed date and legend."""
     return run_plans.period_labels(_table(spark, base_dir, "report_runs"))
 
 
 def hourly_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense (day, hour) grid of intraday net and its running total."""
     return reports.hourly_running_totals(_ledger(spark, base_dir))
 
 
@@ -133,33 +150,40 @@ def hourly_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_with_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets with their credit's down payment."""
     return cash_ops.sales_with_credit(_table(spark, base_dir, "sale_tickets"), _table(spark, base_dir, "credits"))
 
 
 def sale_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cash taken at sale per ticket, by bucket."""
     return cash_ops.sale_receipts(_table(spark, base_dir, "sale_tickets"), _table(spark, base_dir, "credits"))
 
 
 def refund_outflows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refunds of cancellations, negated, in the original sale's bucket."""
     return cash_ops.refund_outflows(_table(spark, base_dir, "cancellations"), _table(spark, base_dir, "sale_tickets"))
 
 
 def payments_with_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments with their credit account and ticket."""
     L = _ledger(spark, base_dir)
     return cash_ops.payments_with_account(L.payments, L.credits, L.tickets)
 
 
 def eligible_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that count as collections."""
     L = _ledger(spark, base_dir)
     return cash_ops.eligible_payments(L.payments, L.credits, L.tickets)
 
 
 def collection_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligible payments with their collection channel and value."""
     L = _ledger(spark, base_dir)
     return cash_ops.collection_channels(L.payments, L.credits, L.tickets)
 
 
 def cash_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-day cash-flow buckets for every dated day."""
     return reports.cash_totals(_ledger(spark, base_dir))
 
 
@@ -173,21 +197,25 @@ def intraday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def intraday_sales_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every by-type intraday run answered in one job; results upserted by run."""
     df = reports.intraday_sales_by_type(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
     return _write_results(spark, df, "intraday_by_type")
 
 
 def daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every close run answered in one job; results upserted by run."""
     df = reports.daily_close(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
     return _write_results(spark, df, "close")
 
 
 def cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cash-flow run answered in one job; results upserted by run."""
     df = reports.cash_flow(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
     return _write_results(spark, df, "cash_flow")
 
 
 def intraday_message(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chat text of every intraday run."""
     return reports.intraday_message(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
@@ -221,6 +249,7 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Task definition requests, accepted with typed fields or rejected with a reason."""
     return msg_ops.validate_task_definitions(_table(spark, base_dir, "raw_tasks"))
 
 
@@ -252,22 +281,27 @@ def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fan_out_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One delivery per phone of every valid send request."""
     return msg_ops.fan_out_recipients(_table(spark, base_dir, "raw_requests"))
 
 
 def reconcile_acks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request: deliveries, acknowledged deliveries, completeness and last receipt."""
     return msg_ops.reconcile_acks(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "acks"))
 
 
 def pending_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries without any receipt."""
     return msg_ops.pending_deliveries(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "acks"))
 
 
 def route_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each finished request's route, successful account, alerts and e-mail list."""
     return msg_ops.route_failures(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "attempts"))
 
 
 def admin_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per administrator alert."""
     return msg_ops.admin_alerts(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "attempts"))
 
 
@@ -279,28 +313,34 @@ def email_fallback_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_delivery_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One status row per send request."""
     return msg_ops.message_delivery_outcome(
         _table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "attempts"), _table(spark, base_dir, "acks")
     )
 
 
 def recipient_delivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries and acknowledgements per phone."""
     return msg_ops.recipient_delivery_stats(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "acks"))
 
 
 def account_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempt outcomes per sending account rank."""
     return msg_ops.account_failure_rates(_table(spark, base_dir, "attempts"))
 
 
 def request_rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected send and task requests per day and reason."""
     return msg_ops.request_rejects_summary(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "raw_tasks"))
 
 
 def delivery_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate receipt delay quantiles per day."""
     return msg_ops.delivery_latency_quantiles(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "acks"))
 
 
 def approx_distinct_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct phones and mails reached per month."""
     return msg_ops.approx_distinct_recipients(_table(spark, base_dir, "raw_requests"))
 
 
@@ -315,6 +355,7 @@ def _addressed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run's message addressed to its task's recipients."""
     return _addressed(spark, base_dir)
 
 
@@ -347,50 +388,62 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close figures per store and day."""
     return analytics.store_daily_close(_ledger(spark, base_dir))
 
 
 def weekly_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close net per report week against the same week a year earlier."""
     return analytics.weekly_sales_summary(_ledger(spark, base_dir))
 
 
 def monthly_sales_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close net per month and sale type."""
     return analytics.monthly_sales_by_type(_ledger(spark, base_dir))
 
 
 def store_growth_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of 2014, the ten stores whose close grew most."""
     return analytics.store_growth_top10(_ledger(spark, base_dir))
 
 
 def cancellation_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each store's monthly sales cancelled for commercial reasons."""
     return analytics.cancellation_rate_by_store(_ledger(spark, base_dir))
 
 
 def tax_rate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross, net and tax per store, year and rate."""
     return analytics.tax_rate_summary(_ledger(spark, base_dir))
 
 
 def collections_by_channel_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collections per day and channel."""
     return analytics.collections_by_channel_day(_ledger(spark, base_dir))
 
 
 def collections_by_pay_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw instalment intake per reception point and month."""
     return analytics.collections_by_pay_point(_ledger(spark, base_dir))
 
 
 def account_payment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment history per credit account."""
     return analytics.account_payment_summary(_ledger(spark, base_dir))
 
 
 def cancellation_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate days from sale to cancellation, per cause."""
     return analytics.cancellation_lag_quantiles(_ledger(spark, base_dir))
 
 
 def ticket_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and p90 ticket amount per store and month."""
     return analytics.ticket_amount_quantiles(_ledger(spark, base_dir))
 
 
 def approx_paying_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments per day and approximate distinct paying accounts."""
     return analytics.approx_paying_accounts(_ledger(spark, base_dir))
 
 
@@ -400,14 +453,17 @@ AUDITED_TABLES = ("sale_tickets", "cancellations", "credits", "payments", "raw_r
 
 
 def orphan_records_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of ledger rows whose references lead nowhere."""
     return audits.orphan_records_audit(_ledger(spark, base_dir))
 
 
 def duplicate_rows_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeats and repeated keys per table."""
     return audits.duplicate_rows_audit({name: _table(spark, base_dir, name) for name in AUDITED_TABLES})
 
 
 def late_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late rows reach the extract, per table and business day."""
     return audits.late_arrivals_by_day(_ledger(spark, base_dir))
 
 
@@ -426,6 +482,7 @@ def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each intraday figure as known when its run fired against the final one."""
     return history.report_restatement(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"))
 
 
@@ -453,6 +510,7 @@ GROUP BY d.run_id, s.store_id
 
 
 def parameterized_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The example caller query with chained per-run values."""
     runs = run_plans.distinct_runs(_table(spark, base_dir, "report_runs"), "intraday")
     return history.parameterized_report(spark, _ledger(spark, base_dir), runs, PARAMETERIZED_QUERY, PARAMETERIZED_VALUES)
 
@@ -466,10 +524,12 @@ def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cancellation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each sale of July-November 2014 is cancelled within 30 days."""
     return models.cancellation_risk_model(_ledger(spark, base_dir))
 
 
 def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily close forecast for November and December 2014."""
     return models.daily_sales_forecast(spark, _ledger(spark, base_dir))
 
 
@@ -486,17 +546,20 @@ def _fresh_state(spark: SparkSession, job: str, base_dir: str) -> StreamState:
 
 
 def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Send requests read from their files as a stream, once per request id."""
     state = _fresh_state(spark, "read_requests", base_dir)
     return message_streams.read_requests(spark, extract_sources(base_dir, ["raw_requests"])["raw_requests"], state)
 
 
 def stream_request_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Send requests validated and fanned out continuously into an outbox."""
     state = _fresh_state(spark, "stream_request_outbox", base_dir)
     source = extract_sources(base_dir, ["raw_requests"])["raw_requests"]
     return message_streams.stream_request_outbox(spark, source, state)
 
 
 def stream_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request completion kept current as receipts stream in."""
     state = _fresh_state(spark, "stream_delivery_status", base_dir)
     deliveries = msg_ops.fan_out_recipients(_table(spark, base_dir, "raw_requests"))
     source = extract_sources(base_dir, ["acks"])["acks"]
@@ -504,12 +567,14 @@ def stream_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_intraday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intraday figures per day and hour kept current as the ledger streams in."""
     state = _fresh_state(spark, "stream_intraday_sales", base_dir)
     sources = extract_sources(base_dir, ledger_streams.INTRADAY_TABLES)
     return ledger_streams.stream_intraday_sales(spark, sources, _table(spark, base_dir, "stores"), state)
 
 
 def stream_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cash-flow buckets per day and hour kept current as the ledger streams in."""
     state = _fresh_state(spark, "stream_cash_flow", base_dir)
     sources = extract_sources(base_dir, ledger_streams.CASH_TABLES)
     return ledger_streams.stream_cash_flow(spark, sources, _table(spark, base_dir, "credits"), state)
