@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailpulse.llm import bpe
+from retailpulse.llm import bpe, decontamination, quality_rules, secret_scan
+from retailpulse.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +28,23 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; returns token counts and digests of both."""
     documents = _table(spark, folder, "documents")
     return bpe.token_digests(bpe.encode_texts(documents, _tokenizer_path(), keep=["doc_id"], decoded=True))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark passages of ten words that each document repeats."""
+    found = decontamination.find_contamination(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    return decontamination.contamination_digests(found)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and decide which to keep, with cutoffs proven safe per language."""
+    checkpoint_dir(spark)
+    judged = quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document by pattern and by the names they are assigned to."""
+    return secret_scan.secret_digests(secret_scan.find_secrets(_table(spark, folder, "documents"), keep=["doc_id"]))
