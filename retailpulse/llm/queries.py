@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailpulse.llm import bpe, decontamination, quality_rules, secret_scan
+from retailpulse.llm import bpe, decontamination, quality_rules, secret_scan, simhash
 from retailpulse.session import checkpoint_dir
 
 
@@ -48,3 +48,9 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials in every document by pattern and by the names they are assigned to."""
     return secret_scan.secret_digests(secret_scan.find_secrets(_table(spark, folder, "documents"), keep=["doc_id"]))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints link at four or fewer differing bits."""
+    checkpoint_dir(spark)
+    return simhash.fingerprint_digits(simhash.group_near_duplicates(_table(spark, folder, "documents")))
