@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, decontamination, quality_rules, secret_scan, simhash
+from retailpulse.llm import bpe, decontamination, language_id, quality_rules, secret_scan, simhash
 from retailpulse.session import checkpoint_dir
 
 
@@ -24,6 +25,11 @@ def _tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; returns token counts and digests of both."""
     documents = _table(spark, folder, "documents")
@@ -54,3 +60,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose fingerprints link at four or fewer differing bits."""
     checkpoint_dir(spark)
     return simhash.fingerprint_digits(simhash.group_near_duplicates(_table(spark, folder, "documents")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn languages from three folds of four and label every document; the fourth is held out."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language_id.train(documents.where(~held_out))
+    found = language_id.identify_languages(documents, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
