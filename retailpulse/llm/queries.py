@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, decontamination, language_id, quality_rules, secret_scan, simhash
+from retailpulse.llm import bpe, decontamination, language_id, lm_scoring, quality_rules, secret_scan, simhash
 from retailpulse.session import checkpoint_dir
 
 
@@ -69,3 +69,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out))
     found = language_id.identify_languages(documents, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model learned from nine folds of ten; the tenth is held out."""
+    checkpoint_dir(spark)
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    scored = lm_scoring.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
