@@ -13,7 +13,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, decontamination, language_id, lm_scoring, quality_rules, secret_scan, simhash
+from retailpulse.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    language_id,
+    license_scan,
+    lm_scoring,
+    quality_rules,
+    secret_scan,
+    simhash,
+)
 from retailpulse.session import checkpoint_dir
 
 
@@ -78,3 +88,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = lm_scoring.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return html_extraction.extract_main_text(pages, keep=["page_id", "url"]).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find licence notices in every document; returns the best match and all licences named."""
+    found = license_scan.find_licenses(_table(spark, folder, "documents"))
+    best = F.try_element_at("licenses", F.lit(1))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), best["license"].alias("license"),
+                        best["dice"].alias("dice"), "licenses")
