@@ -127,7 +127,7 @@ class LanguageModel:
     def label_words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability of each language, and the words per text."""
         owners, features, counts = word_features(texts)
-        if not counts.sum():
+        if not counts.sum() or not self.labels:
             return np.zeros((0, len(self.labels))), counts
         evidence = self.evidence(owners, features, counts.sum())
         forward, backward = self.messages(evidence, counts)
