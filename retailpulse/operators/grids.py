@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse import rules
-from retailpulse.functions.money import gross_split
+from retailpulse.functions.money import gross_split, net_from_gross
 from retailpulse.operators.sales import DAY_SECONDS, HOUR_SECONDS, time_groups
 
 
@@ -99,6 +99,36 @@ def type_grid(atoms: DataFrame) -> DataFrame:
     return cumulate(hourly, sums, 0, 24).select("day", "hour", *sums)
 
 
+def sales_grid(legs: DataFrame) -> DataFrame:
+    """Both hour grids in one, (day, hour 0..24), from one grouping of the legs.
+
+    The legs are grouped once by day, sign and sale time, with the gross sums
+    of every type column; the intraday figures round each group, the type
+    figures add the groups up.  Holds the columns of :func:`intraday_grid`
+    (its rows are the hours up to 23) and of :func:`type_grid`.
+    """
+    sums, counted = [], F.col("sale_time_s") <= DAY_SECONDS
+    for name, code in (*rules.TYPE_COLUMNS, ("total", None)):
+        std, red = gross_split(F.col("amount"), F.col("reduced"), None if code is None else F.col("sale_type") == code)
+        sums += [std.alias(f"{name}_std"), red.alias(f"{name}_red")]
+    groups = legs.groupBy("day", "sign", "sale_time_s").agg(F.count(F.lit(1)).alias("n"), *sums)
+    net = F.coalesce(net_from_gross(F.col("total_std"), F.col("total_red")), F.lit(0))
+    types = [f"{b}_{r}" for b in TYPE_BUCKETS for r in ("std", "red")]
+    hourly = groups.groupBy("day", hour_of().alias("hour")).agg(
+        F.sum(F.col("sign") * net).alias("net"),
+        F.sum(F.col("sign") * F.col("n")).alias("ops"),
+        F.sum(F.when(counted, F.col("n"))).alias("rows"),
+        *[F.sum(F.when(counted, F.col("sign") * F.col(c))).alias(c) for c in types])
+    grid = cumulate(hourly, ["net", "ops", "rows", *types], 0, 24)
+    return grid.select(
+        "day", "hour",
+        F.col("net_hour").cast("decimal(38,2)").alias("hour_net"),
+        F.col("ops_hour").cast("long").alias("hour_ops"),
+        F.col("net").cast("decimal(38,2)").alias("running_net"),
+        F.col("ops").cast("long").alias("running_ops"),
+        "rows", *types)
+
+
 def cash_grid(rows: DataFrame) -> DataFrame:
     """(day, hour -1..23): running cash per bucket, from :func:`~retailpulse.operators.cash.cash_rows`.
 
@@ -112,11 +142,3 @@ def cash_grid(rows: DataFrame) -> DataFrame:
     grid = cumulate(hourly, list(rules.CASH_BUCKETS), -1, 23)
     return grid.select("day", "hour", *[F.col(b).cast("decimal(38,2)").alias(b) for b in rules.CASH_BUCKETS])
 
-
-def channel_days(channels: DataFrame) -> DataFrame:
-    """(day): collections per channel of the whole day, nulls skipped."""
-    aggs = [
-        F.sum(F.when(F.col("bucket") == b, F.col("value"))).cast("decimal(38,2)").alias(b)
-        for b in rules.CHANNEL_BUCKETS
-    ]
-    return channels.groupBy(F.col("pay_date").alias("day")).agg(*aggs)

@@ -2,8 +2,9 @@
 
 Bodies are JSON parsed into Spark variants, so a missing key (SQL null) is
 told apart from a JSON ``null`` (a variant of type VOID) and from a value of
-the wrong type.  A body that is not an object, or repeats a key, does not
-parse and is ``malformed``.  Rejected requests are kept with their reason.
+the wrong type.  A body is ``malformed`` if it is not one JSON object, or
+repeats a key at its top level; nested objects may repeat keys.  Rejected
+requests are kept with their reason.
 """
 
 from __future__ import annotations
@@ -36,12 +37,18 @@ def _is_type(value: Column, kind: str) -> Column:
     return schema == "STRING"
 
 
-def _string_array(value: Column) -> Column:
-    """A JSON array as strings: strings kept exactly, other items as their JSON text."""
+def _string_array(value: Column, body: Column, name: str) -> Column:
+    """A JSON array as strings: strings kept exactly, other items as their JSON text.
+
+    Numbers are read from the body's text, which keeps ``1.0`` and integers of
+    any length as they are written.
+    """
     items = F.try_variant_get(value, "$", "array<variant>")
+    texts = F.from_json(body, f"{name} array<string>")[name]
     return F.transform(
         items,
-        lambda x: F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string")).otherwise(F.to_json(x)),
+        lambda x, k: F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string")).otherwise(
+            F.coalesce(F.get(texts, k), F.to_json(x))),
     )
 
 
@@ -61,10 +68,25 @@ def _field_checks(v: Column, fields) -> list[tuple[Column, str]]:
 def _typed(v: Column, name: str, kind: str) -> Column:
     value = _field(v, name)
     if kind == "array":
-        return _string_array(value)
+        return _string_array(value, F.col("body"), name)
     return F.variant_get(value, "$", "string")
 
 
+def _parsed(raw: DataFrame) -> DataFrame:
+    """One row per request with its body as the variant ``_v``, null unless it is one well-formed object.
+
+    The parser ignores text behind a complete value.  Only a body with nothing
+    behind its object parses both as an array's item and as an object's value.
+    """
+    # Without this setting, a key repeated in a nested object fails the whole body.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull())
+    keys = F.json_object_keys("body")
+    whole = alone & (F.size(keys) == F.size(F.array_distinct(keys)))
+    return raw.dropDuplicates(["request_id"]).withColumn("_v", F.when(whole, F.try_parse_json("body")))
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -75,7 +97,7 @@ def validate_requests(raw_requests: DataFrame) -> DataFrame:
     Checks run in order: malformed, missing keys (phones, mails, msg), then
     types.  The message's ``#13`` tokens become line breaks.
     """
-    r = raw_requests.dropDuplicates(["request_id"]).withColumn("_v", F.try_parse_json("body"))
+    r = _parsed(raw_requests)
     v = F.col("_v")
     reason = _first_reason([(~_is_object(v), "malformed")] + _field_checks(v, REQUEST_FIELDS))
     r = r.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
@@ -93,7 +115,7 @@ def validate_requests(raw_requests: DataFrame) -> DataFrame:
 
 def validate_task_definitions(raw_tasks: DataFrame) -> DataFrame:
     """One row per task request: accepted with typed fields, or the first failing reason."""
-    r = raw_tasks.dropDuplicates(["request_id"]).withColumn("_v", F.try_parse_json("body"))
+    r = _parsed(raw_tasks)
     v = F.col("_v")
     op = _field(v, "operation")
     op_is_add = F.coalesce((F.schema_of_variant(op) == "STRING") & (F.variant_get(op, "$", "string") == "add"), F.lit(False))
@@ -144,6 +166,7 @@ def task_replies(raw_tasks: DataFrame) -> DataFrame:
     v = validate_task_definitions(raw_tasks)
     return v.select(
         "request_id",
+        "received_at",
         F.when(F.col("valid"), F.lit("ok")).otherwise(F.col("reason")).alias("result"),
         F.when(F.col("valid"), F.col("task_name")).alias("task_name"),
     )
@@ -247,7 +270,7 @@ def email_fallback_outbox(raw_requests: DataFrame, attempts: DataFrame) -> DataF
     """E-mails to send for requests no chat account delivered."""
     valid = validate_requests(raw_requests).where("valid")
     routes = route_outcomes(valid, attempts).where(F.col("route") == "email").select("request_id")
-    return routes.join(valid.select("request_id", "mails", "msg"), "request_id", "inner")
+    return routes.join(valid.select("request_id", "received_at", "mails", "msg"), "request_id", "inner")
 
 
 def message_delivery_outcome(raw_requests: DataFrame, attempts: DataFrame, acks: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from retailpulse import rules
 from retailpulse.functions.codes import norm_code, starts_with_any
 from retailpulse.functions.money import gross_split, is_reduced_rate, net_double, net_from_gross
-from retailpulse.operators.joins import bounded_broadcast
 
 TICKET_COLUMNS = ["sale_id", "store_id", "sale_date", "sale_time_s", "sale_type", "amount"]
 CANCEL_COLUMNS = [
@@ -126,9 +125,9 @@ def net_of_tax(tickets: DataFrame) -> DataFrame:
 
 
 def active_stores(stores: DataFrame, scope: rules.StoreScope | None = None) -> DataFrame:
-    """Normalised codes of active stores (optionally inside a scope), broadcast when small."""
+    """Normalised codes of active stores (optionally inside a scope)."""
     s = normalize_stores(stores).where((F.col("active") == 1) & scope_condition(F.col("store_id"), scope))
-    return bounded_broadcast(s.select("store_id").distinct())
+    return s.select("store_id").distinct()
 
 
 def active_store_sales(tickets: DataFrame, stores: DataFrame) -> DataFrame:
@@ -165,6 +164,7 @@ def signed_legs(
 
     ``loaded_at`` is when the leg became known: the ticket's load time for a
     sale, the later of the cancellation's and the ticket's for a reversal.
+    ``row_loaded_at`` is when the leg's own row was loaded.
     The cancellation side is not limited by the ticket's date.
     ``reversal_tickets`` (default ``tickets``) is where cancellations look
     their tickets up, for callers that read a narrower set of tickets for the
@@ -182,6 +182,7 @@ def signed_legs(
         "amount",
         "reduced",
         "loaded_at",
+        F.col("loaded_at").alias("row_loaded_at"),
     )
     cancels = commercial_cancellations(cancellations).select(
         "sale_id", F.col("cancel_date").alias("day"), F.col("loaded_at").alias("cancel_loaded_at")
@@ -200,6 +201,7 @@ def signed_legs(
         "amount",
         "reduced",
         F.greatest("loaded_at", "cancel_loaded_at").alias("loaded_at"),
+        F.col("cancel_loaded_at").alias("row_loaded_at"),
     )
     return sales.unionByName(reversals)
 

@@ -9,6 +9,9 @@ and keep a bounded state per group however large the group grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +27,11 @@ QUANTILE_ACCURACY = 10000  # rank error about 1 / 10000 of the group
 DISTINCT_RSD = 0.01
 
 
-def close_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE) -> DataFrame:
+def close_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+               days: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Legs of the close; ``days`` tests the business day and so limits the scans of both legs."""
     legs = sales_ops.signed_legs(ledger.tickets, ledger.cancellations, ledger.stores, scope)
-    return sales_ops.close_legs(legs)
+    return sales_ops.close_legs(legs if days is None else legs.where(days(F.col("day"))))
 
 
 def _net(cond: Column | None = None) -> Column:
@@ -44,9 +49,9 @@ def _type_columns(zero_when_none: bool) -> list[Column]:
     return cols
 
 
-def store_daily_close(ledger: Ledger) -> DataFrame:
+def store_daily_close(ledger: Ledger, days: Callable[[Column], Column] | None = None) -> DataFrame:
     """Close figures per store and day; a cancellation counts in its ticket's store."""
-    legs = close_legs(ledger)
+    legs = close_legs(ledger, days=days)
     return legs.groupBy("store_id", "day").agg(*_type_columns(zero_when_none=True))
 
 
@@ -77,7 +82,9 @@ def monthly_sales_by_type(ledger: Ledger) -> DataFrame:
 
 def store_growth_top10(ledger: Ledger, year: int = 2014, top: int = 10) -> DataFrame:
     """Per day of a year, the stores whose close total grew most against 364 days earlier."""
-    totals = store_daily_close(ledger).select("store_id", "day", "total")
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    compared = store_daily_close(ledger, lambda day: day.between(first - timedelta(days=WEEKDAY_LAG_DAYS), last))
+    totals = compared.select("store_id", "day", "total")
     # Each store-day total counts as the current total of its day and as the
     # prior total of the day 364 days later; one aggregation pairs them.
     roles = F.array(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.functions.codes import norm_code
-from retailpulse.operators.joins import bounded_broadcast
 from retailpulse.sources.ledger import Ledger
 
 
@@ -23,7 +22,7 @@ def orphan_records_audit(ledger: Ledger) -> DataFrame:
     """Counts of rows whose references lead nowhere; always five rows."""
     tickets = ledger.tickets.select("sale_id")
     credits = ledger.credits.select("sale_id")
-    stores = bounded_broadcast(ledger.stores.select(norm_code("store_id").alias("store_key")).distinct())
+    stores = ledger.stores.select(norm_code("store_id").alias("store_key")).distinct()
     t = ledger.tickets.select(norm_code("store_id").alias("store_key"))
     checks = [
         _count_as(ledger.cancellations.join(tickets, "sale_id", "left_anti"), "cancellation_without_ticket"),

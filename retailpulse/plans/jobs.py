@@ -22,7 +22,7 @@ from retailpulse.plans import analytics, audits, dispatch, history, models, repo
 from retailpulse.session import checkpoint_dir, table_path
 from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
-from retailpulse.sources.sinks import overwrite_partitions, overwrite_table, read_upserted, upsert_table
+from retailpulse.sources.sinks import month_of, overwrite_partitions, read_upserted, upsert_table
 from retailpulse.streaming import ledger_streams, message_streams
 from retailpulse.streaming.common import StreamState, extract_sources
 
@@ -52,8 +52,8 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _write_results(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
-    """Upsert a report's rows into its results table by run_id and return them."""
-    return upsert_table(spark, df, table_path(spark, f"results/{report}"), ["run_id"])
+    """Upsert a report's rows into its results table, by run_id and month, and return them."""
+    return upsert_table(spark, df, table_path(spark, f"results/{report}"), ["run_id"], month_of(F.col("report_day")))
 
 
 # ------------------------------------------------------------ ledger operators
@@ -221,10 +221,7 @@ def intraday_message(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report_messages(spark: SparkSession, ledger: ledger_src.Ledger, runs: DataFrame) -> DataFrame:
     """All four reports' messages from one reduction of the sales legs, materialised."""
-    facts = reports.sales_facts(ledger, shared=True).persist()
-    messages = _materialize(spark, dispatch.report_messages(ledger, runs, facts=facts))
-    facts.unpersist()
-    return messages
+    return _materialize(spark, dispatch.report_messages(ledger, runs))
 
 
 def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,14 +234,9 @@ def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated send requests; rejects are stored with their reason."""
-    v = msg_ops.validate_requests(_table(spark, base_dir, "raw_requests"))
+    v = _materialize(spark, msg_ops.validate_requests(_table(spark, base_dir, "raw_requests")))
     rejects = v.where(~F.col("valid")).select("request_id", "received_at", "reason")
-    overwrite_partitions(
-        rejects.withColumn("received_month", F.date_format("received_at", "yyyy-MM")),
-        table_path(spark, "rejects/requests"),
-        ["received_month"],
-        spread=8,
-    )
+    upsert_table(spark, rejects, table_path(spark, "rejects/requests"), ["request_id"], month_of(F.col("received_at")))
     return v
 
 
@@ -257,7 +249,7 @@ def _upsert_registry(spark: SparkSession, raw_tasks: DataFrame) -> DataFrame:
     """Merge a batch of task requests into the registry table and return the new registry."""
     path = table_path(spark, "registry/tasks")
     current = read_upserted(spark, path)
-    return upsert_table(spark, msg_ops.merge_registry(current, raw_tasks), path, ["task_name"])
+    return upsert_table(spark, msg_ops.merge_registry(current, raw_tasks), path, ["task_name"], F.lit("all"))
 
 
 def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,10 +266,10 @@ def latest_task_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def task_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replies to every task request; accepted definitions upserted into the registry."""
     raw = _table(spark, base_dir, "raw_tasks")
-    replies = msg_ops.task_replies(raw)
-    overwrite_table(replies, table_path(spark, "task_replies"))
+    replies = upsert_table(spark, msg_ops.task_replies(raw), table_path(spark, "task_replies"), ["request_id"],
+                           month_of(F.col("received_at")))
     _upsert_registry(spark, raw)
-    return replies
+    return replies.drop("received_at")
 
 
 def fan_out_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,8 +300,8 @@ def admin_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_fallback_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail fallbacks, written to the e-mail outbox where they stay until sent."""
     df = msg_ops.email_fallback_outbox(_table(spark, base_dir, "raw_requests"), _table(spark, base_dir, "attempts"))
-    overwrite_table(df, table_path(spark, "email_outbox"))
-    return df
+    sent = upsert_table(spark, df, table_path(spark, "email_outbox"), ["request_id"], month_of(F.col("received_at")))
+    return sent.drop("received_at")
 
 
 def message_delivery_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,13 +348,14 @@ def _addressed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's message addressed to its task's recipients."""
-    return _addressed(spark, base_dir)
+    return _addressed(spark, base_dir).drop("report_day")
 
 
 def write_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Send-request bodies of the addressed reports, written to the outbox table."""
-    out = dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "body")
-    return upsert_table(spark, out, table_path(spark, "outbox/reports"), ["run_id"])
+    out = dispatch.with_body(_addressed(spark, base_dir)).select("run_id", "report_day", "body")
+    return upsert_table(spark, out, table_path(spark, "outbox/reports"), ["run_id"],
+                        month_of(F.col("report_day"))).drop("report_day")
 
 
 def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,13 +367,12 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     L = _ledger(spark, base_dir)
     runs = _table(spark, base_dir, "report_runs")
-    facts = reports.sales_facts(L, shared=True).persist()
-    messages = dispatch.report_messages(L, runs, facts=facts)
-    results = upsert_table(spark, messages, table_path(spark, "results/messages"), ["run_id"])
-    facts.unpersist()
+    month = month_of(F.col("report_day"))
+    results = upsert_table(spark, dispatch.report_messages(L, runs), table_path(spark, "results/messages"), ["run_id"],
+                           month)
     registry = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
     addressed = dispatch.with_body(dispatch.address(runs, registry, results))
-    out = upsert_table(spark, addressed, table_path(spark, "outbox/dispatch"), ["run_id"])
+    out = upsert_table(spark, addressed, table_path(spark, "outbox/dispatch"), ["run_id"], month)
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 
@@ -490,21 +482,26 @@ def report_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
 # day and the same weekday a year earlier, with the values computed per run.
 PARAMETERIZED_VALUES = [
     ("day", "to_date(as_of)"),
-    ("cutoff_s", "hour(as_of) * 3600"),
+    ("cutoff_hour", "hour(as_of)"),
     ("prior_day", "date_sub(day, 364)"),
 ]
 PARAMETERIZED_QUERY = """
 WITH run_days AS (
-  SELECT run_id, day AS sale_date, cutoff_s, 'current' AS role FROM {runs}
+  SELECT run_id, day AS sale_date, cutoff_hour, 'current' AS role FROM {runs}
   UNION ALL
-  SELECT run_id, prior_day AS sale_date, cutoff_s, 'prior' AS role FROM {runs}
+  SELECT run_id, prior_day AS sale_date, cutoff_hour, 'prior' AS role FROM {runs}
+), store_hours AS (
+  SELECT sale_date, store_id, floor(sale_time_s / 3600) AS sale_hour, sum(amount) AS gross, count(*) AS tickets
+  FROM {sales}
+  WHERE sale_date IN (SELECT sale_date FROM run_days)
+  GROUP BY ALL
 )
 SELECT d.run_id, s.store_id,
-       sum(CASE WHEN d.role = 'current' THEN s.amount END) AS current_gross,
-       sum(CASE WHEN d.role = 'prior' THEN s.amount END) AS prior_gross,
-       count(*) AS tickets
+       sum(CASE WHEN d.role = 'current' THEN s.gross END) AS current_gross,
+       sum(CASE WHEN d.role = 'prior' THEN s.gross END) AS prior_gross,
+       sum(s.tickets) AS tickets
 FROM run_days d
-JOIN {sales} s ON s.sale_date = d.sale_date AND s.sale_time_s < d.cutoff_s
+JOIN store_hours s ON s.sale_date = d.sale_date AND s.sale_hour < d.cutoff_hour
 GROUP BY d.run_id, s.store_id
 """
 

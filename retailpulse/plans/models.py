@@ -7,14 +7,16 @@ seasonal model computed with joins and aggregates over the daily totals.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.functions.calendar import WEEKDAY_LAG_DAYS
 from retailpulse.operators import sales as sales_ops
+from retailpulse.operators.grids import sales_grid
 from retailpulse.plans import reports
+from retailpulse.session import checkpoint_dir
 from retailpulse.sources.ledger import Ledger
 
 RISK_WINDOW_DAYS = 30
@@ -91,11 +93,6 @@ def cancellation_risk_model(
     return scored.select("sale_id", vector_to_array("probability")[1].alias("risk"))
 
 
-def daily_close_totals(ledger: Ledger) -> DataFrame:
-    """(day, total): close net of each day with rows."""
-    return reports.sales_by_type(ledger).select("day", "total")
-
-
 def daily_sales_forecast(
     spark: SparkSession,
     ledger: Ledger,
@@ -111,15 +108,14 @@ def daily_sales_forecast(
     noise, and scaled by the year-over-year level of the last
     ``level_weeks`` weeks before ``first``.
     """
-    history = Ledger(
-        stores=ledger.stores,
-        tickets=ledger.tickets.where(F.col("sale_date") < F.lit(first)),
-        cancellations=ledger.cancellations.where(F.col("cancel_date") < F.lit(first)),
-        credits=ledger.credits,
-        payments=ledger.payments,
-    )
-    daily = daily_close_totals(history)
     days_back = 7 * level_weeks
+    oldest = first - timedelta(days=WEEKDAY_LAG_DAYS + 7 * max(level_weeks, smooth_weeks))
+    legs = sales_ops.signed_legs(ledger.tickets.where(F.col("sale_date") < first), ledger.cancellations, ledger.stores)
+    used = legs.where((F.col("day") >= oldest) & (F.col("day") < first))
+    # One row per day, read by both the level and the seasonal part.
+    checkpoint_dir(spark)
+    facts = reports.SalesFacts(grid=sales_grid(used))
+    daily = reports.sales_by_type(ledger, facts).select("day", "total").checkpoint()
     recent = F.col("day").between(F.date_sub(F.lit(first), days_back), F.date_sub(F.lit(first), 1))
     year_ago = F.col("day").between(
         F.date_sub(F.lit(first), days_back + WEEKDAY_LAG_DAYS), F.date_sub(F.lit(first), 1 + WEEKDAY_LAG_DAYS)

@@ -8,7 +8,6 @@ broadcasts them once their real size is known.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,61 +16,74 @@ from pyspark.sql import functions as F
 from retailpulse import rules
 from retailpulse.functions.money import RESULT_MONEY, net_from_gross, zero_money
 from retailpulse.operators import cash as cash_ops
-from retailpulse.operators.grids import TYPE_BUCKETS, cash_grid, intraday_grid, type_grid
-from retailpulse.operators.sales import leg_atoms, signed_legs
+from retailpulse.operators.grids import TYPE_BUCKETS, cash_grid, intraday_grid, sales_grid, type_grid
+from retailpulse.operators.sales import signed_legs
 from retailpulse.plans.render import by_type_text, cash_flow_text, intraday_text
 from retailpulse.plans.runs import distinct_runs, with_calendar, with_labels
+from retailpulse.session import checkpoint_dir
 from retailpulse.sources.ledger import Ledger
 
 
 @dataclass
 class SalesFacts:
-    """Per-day facts shared by the sales reports, derived from one set of legs.
+    """Hour grids of the sales reports, built from one set of legs.
 
-    ``persist`` keeps the atoms and both hour grids (at most 25 rows per
-    day) in memory, for jobs that answer several reports from one scan.
+    ``grid``, if given, holds both grids (at most 25 rows per day); jobs that
+    answer several reports compute it once.
     """
 
-    atoms: DataFrame
-    _intraday: DataFrame | None = None
-    _by_type: DataFrame | None = None
+    atoms: DataFrame | None = None
+    grid: DataFrame | None = None
 
     @property
     def intraday(self) -> DataFrame:
-        return self._intraday if self._intraday is not None else intraday_grid(self.atoms)
+        return intraday_grid(self.atoms) if self.grid is None else self.grid.where(F.col("hour") <= 23)
 
     @property
     def by_type(self) -> DataFrame:
-        return self._by_type if self._by_type is not None else type_grid(self.atoms)
+        return type_grid(self.atoms) if self.grid is None else self.grid
 
-    def persist(self) -> "SalesFacts":
-        self.atoms = self.atoms.persist()
-        self._intraday = intraday_grid(self.atoms).persist()
-        self._by_type = type_grid(self.atoms).persist()
-        return self
 
-    def unpersist(self) -> None:
-        for df in (self._intraday, self._by_type, self.atoms):
-            if df is not None:
-                df.unpersist()
+def compared_days(runs: DataFrame) -> DataFrame:
+    """The distinct days that runs report on or compare with."""
+    days = with_calendar(runs).select(F.explode(F.array("report_day", "prior_day")).alias("day"))
+    return days.where(F.col("day").isNotNull()).distinct()
+
+
+def on_days(df: DataFrame, date_col: str, days: DataFrame | None) -> DataFrame:
+    """Rows dated on one of the days; on a date-partitioned table only those folders are read."""
+    if days is None:
+        return df
+    return df.join(days.select(F.col("day").alias(date_col)), date_col, "left_semi").select(df.columns)
+
+
+def sales_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+               days: DataFrame | None = None) -> DataFrame:
+    """Signed legs booked on the given days; cancellations find their tickets of any date."""
+    return signed_legs(
+        on_days(ledger.tickets, "sale_date", days),
+        on_days(ledger.cancellations, "cancel_date", days),
+        ledger.stores,
+        scope,
+        reversal_tickets=None if days is None else ledger.tickets,
+    )
 
 
 def sales_facts(
-    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, shared: bool = False
+    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, days: DataFrame | None = None
 ) -> SalesFacts:
-    """Facts of the sales reports.
+    """Facts of a single sales report, limited to the days it asks for."""
+    legs = sales_legs(ledger, scope, days)
+    return SalesFacts(atoms=legs.select("day", "sign", "sale_time_s", "sale_type", "reduced", F.lit(1).alias("n"),
+                                        F.col("amount").alias("gross")))
 
-    ``shared`` pre-aggregates the legs to atoms, worth it when several
-    reports read them (with :meth:`SalesFacts.persist`); a single report
-    aggregates the legs directly, with the same map-side combine and one
-    shuffle fewer.
-    """
-    legs = signed_legs(ledger.tickets, ledger.cancellations, ledger.stores, scope)
-    if shared:
-        return SalesFacts(atoms=leg_atoms(legs))
-    base = legs.select("day", "sign", "sale_time_s", "sale_type", "reduced", F.lit(1).alias("n"),
-                       F.col("amount").alias("gross"))
-    return SalesFacts(atoms=base)
+
+def shared_sales_facts(
+    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, days: DataFrame | None = None
+) -> SalesFacts:
+    """Facts for several sales reports: both hour grids, computed once and checkpointed."""
+    checkpoint_dir(ledger.tickets.sparkSession)
+    return SalesFacts(grid=sales_grid(sales_legs(ledger, scope, days)).checkpoint())
 
 
 def _pct(current: Column, prior: Column) -> Column:
@@ -145,8 +157,9 @@ def intraday_sales(
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:
     """Per intraday run: net sales less commercial cancellations before the run's hour."""
-    facts = facts or sales_facts(ledger, scope)
-    runs = with_labels(with_calendar(distinct_runs(report_runs, "intraday")), labels)
+    asked = distinct_runs(report_runs, "intraday")
+    facts = facts or sales_facts(ledger, scope, compared_days(asked))
+    runs = with_labels(with_calendar(asked), labels)
     r = intraday_totals(runs, facts.intraday)
     delta = (F.col("current_net") - F.col("prior_net")).cast(RESULT_MONEY)
     r = r.withColumns({"delta": delta, "pct": _pct(F.col("current_net"), F.col("prior_net"))})
@@ -171,8 +184,9 @@ def intraday_message(ledger: Ledger, report_runs: DataFrame) -> DataFrame:
 
 def zero_fill_periods(ledger: Ledger, report_runs: DataFrame, facts: SalesFacts | None = None) -> DataFrame:
     """Both compared days of each intraday run, zero when a day has no rows."""
-    facts = facts or sales_facts(ledger)
-    runs = with_calendar(distinct_runs(report_runs, "intraday"))
+    asked = distinct_runs(report_runs, "intraday")
+    facts = facts or sales_facts(ledger, days=compared_days(asked))
+    runs = with_calendar(asked)
     r = intraday_totals(runs, facts.intraday)
     roles = F.array(
         F.struct(F.lit("current").alias("role"), F.col("report_day").alias("day"),
@@ -252,8 +266,9 @@ def intraday_sales_by_type(
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:
     """Per by-type intraday run: type figures before the run's hour for both days."""
-    facts = facts or sales_facts(ledger, scope)
-    runs = with_labels(with_calendar(distinct_runs(report_runs, "intraday_by_type")), labels)
+    asked = distinct_runs(report_runs, "intraday_by_type")
+    facts = facts or sales_facts(ledger, scope, compared_days(asked))
+    runs = with_labels(with_calendar(asked), labels)
     r = type_report(runs, facts.by_type, F.col("report_hour") - 1)
     r = r.withColumn("message", by_type_text(F.col("report_hour"), F.col("legend"), labels))
     return r.select("run_id", "report_day", "prior_day", "report_hour", *BY_TYPE_FIGURES, "delta", "pct", "message")
@@ -267,8 +282,9 @@ def daily_close(
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:
     """Per close run: whole-day type figures for both days and their difference."""
-    facts = facts or sales_facts(ledger, scope)
-    runs = with_labels(with_calendar(distinct_runs(report_runs, "close")), labels)
+    asked = distinct_runs(report_runs, "close")
+    facts = facts or sales_facts(ledger, scope, compared_days(asked))
+    runs = with_labels(with_calendar(asked), labels)
     r = type_report(runs, facts.by_type, F.lit(24))
     r = r.withColumn("message", by_type_text(None, F.col("legend"), labels))
     return r.select("run_id", "report_day", "prior_day", *BY_TYPE_FIGURES, "delta", "pct", "message")
@@ -284,21 +300,17 @@ class CashFacts:
     grid: DataFrame
 
 
-def cash_facts(ledger: Ledger, keep_day: Callable[[Column], Column] | None = None,
-               lookup_tickets: DataFrame | None = None) -> CashFacts:
+def cash_facts(ledger: Ledger, days: DataFrame | None = None, lookup_tickets: DataFrame | None = None) -> CashFacts:
     """Hour grid of sale-time cash and the day's collections by channel.
 
-    ``keep_day`` limits the facts to some business days; it filters each
-    fact table on its own date, while refunds and payments still find their
-    tickets of any date (in ``lookup_tickets`` when given).
+    ``days`` limits the facts to some business days; it filters each fact
+    table on its own date, while refunds and payments still find their tickets
+    of any date (in ``lookup_tickets`` when given).
     """
-    def dated(df: DataFrame, col: str) -> DataFrame:
-        return df if keep_day is None else df.where(keep_day(F.col(col)))
-
     rows = cash_ops.cash_rows(
-        dated(ledger.tickets, "sale_date"),
-        dated(ledger.cancellations, "cancel_date"),
-        dated(ledger.payments, "pay_date"),
+        on_days(ledger.tickets, "sale_date", days),
+        on_days(ledger.cancellations, "cancel_date", days),
+        on_days(ledger.payments, "pay_date", days),
         ledger.credits,
         lookup_tickets=ledger.tickets if lookup_tickets is None else lookup_tickets,
     )
@@ -321,8 +333,8 @@ def cash_report_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_h
 def cash_flow(ledger: Ledger, report_runs: DataFrame, facts: CashFacts | None = None,
               labels: rules.Labels = rules.LABELS) -> DataFrame:
     """Per cash-flow run: the day's cash so far in eleven buckets and a total."""
-    facts = facts or cash_facts(ledger)
     runs = with_calendar(distinct_runs(report_runs, "cash_flow"))
+    facts = facts or cash_facts(ledger, runs.select(F.col("report_day").alias("day")).distinct())
     r = cash_report_figures(runs, facts, "report_day", F.col("report_hour") - 1)
     r = r.withColumn("message", cash_flow_text(labels))
     return r.select("run_id", "report_day", "report_hour", *CASH_COLUMNS, "message")

@@ -59,10 +59,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running retailpulse jobs")
-    path = tempfile.mkdtemp(prefix="retailpulse-ckpt-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retailpulse-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:

@@ -10,11 +10,9 @@ never appends twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailpulse.functions.codes import norm_code
 from retailpulse.sources.ledger import read_table
-from retailpulse.sources import schemas
 from retailpulse.sources.schemas import BUSINESS_DATE
 from retailpulse.sources.sinks import overwrite_partitions, overwrite_table
 
@@ -34,35 +32,18 @@ def normalize(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-# Rows per written file that justify one more writer per business day.
-ROWS_PER_FILE = 2_000_000
-MAX_FILES_PER_DAY = 64
-
-
-def writers_per_day(df: DataFrame, date_col: str) -> int:
-    """Writers per business day from the table's average rows per day (one aggregate)."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(date_col).alias("days")).first()
-    if not stats.days:
-        return 1
-    return max(1, min(MAX_FILES_PER_DAY, -(-stats.n // (stats.days * ROWS_PER_FILE))))
-
-
-def ledger_ingest(spark: SparkSession, extract_dir: str, ledger_dir: str, files_per_day: int | None = None) -> DataFrame:
-    """Load the five extracts, write the ledger tables, return the loaded tickets.
+def ledger_ingest(spark: SparkSession, extract_dir: str, ledger_dir: str) -> DataFrame:
+    """Load the five extracts, write the ledger tables, return the tickets of this extract.
 
     Written layout: ``<ledger_dir>/<table>/<business date column>=<day>/`` for
     tickets, cancellations and payments; stores and credits as whole tables.
-    Each day is written by ``files_per_day`` tasks, by default enough for
-    about two million rows per file at the table's average daily volume.
+    Days of earlier extracts stay in the ledger and are not returned.
     """
     for table in CODE_COLUMNS:
         df = normalize(read_table(spark, extract_dir, table), table)
         target = f"{ledger_dir.rstrip('/')}/{table}"
         if table in BUSINESS_DATE:
-            date_col = BUSINESS_DATE[table]
-            spread = files_per_day or writers_per_day(df, date_col)
-            overwrite_partitions(df, target, [date_col], spread=spread)
+            overwrite_partitions(df, target, [BUSINESS_DATE[table]])
         else:
             overwrite_table(df, target)
-    loaded = read_table(spark, ledger_dir, "sale_tickets", suffix="")
-    return loaded.select(*[f.name for f in schemas.SALE_TICKETS.fields])
+    return normalize(read_table(spark, extract_dir, "sale_tickets"), "sale_tickets")

@@ -26,9 +26,10 @@ PARTITION_COLUMN = {
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Cast the database columns to the declared schema (names matched case-insensitively)."""
     by_lower = {c.lower(): c for c in df.columns}
-    cols = [F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schemas.TABLES[table].fields
-            if f.name.lower() in by_lower]
-    return df.select(*cols)
+    fields = schemas.TABLES[table].fields
+    if missing := [f.name for f in fields if f.name.lower() not in by_lower]:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_jdbc_table(

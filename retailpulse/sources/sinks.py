@@ -1,31 +1,31 @@
 """Writing result tables.
 
-Result tables are Parquet folders partitioned by a business day.  Writes use
-dynamic partition overwrite, so re-running a job replaces exactly the days
-it recomputes and leaves the others alone: re-runs never append twice.
+Result tables are Parquet folders partitioned by a business period.  Writes
+use dynamic partition overwrite: new files replace old ones when the job
+commits, partitions without new rows are never touched, and a re-run never
+appends twice.  Spark sizes the writers from the data (a rebalance before the
+write), so a large partition gets many files and a small one gets one.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from retailpulse.session import checkpoint_dir
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spread: int = 1) -> None:
-    """Replace the partitions present in ``df`` and keep every other partition.
+#: Partition column of the tables that :func:`upsert_table` writes.
+PERIOD = "period"
+#: Conditions that Spark reports for a folder nothing was written to.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
-    Rows are clustered by the partition columns before writing, so a
-    partition folder is written by ``spread`` tasks (``spread`` files)
-    instead of one file per task.  Small result tables use ``spread=1``;
-    ledger-sized tables pass a larger value so that one business day never
-    lands in a single task.
-    """
-    keys = [F.col(c) for c in partition_by]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions present in ``df`` and keep every other partition."""
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -34,58 +34,51 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], spre
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole (small) table, such as a registry keyed by name."""
+    """Replace a whole (small) table, such as the store master."""
     df.write.mode("overwrite").parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet.
+
+    Any other failure is raised: a table that cannot be read is not an empty one.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        df = reader.parquet(path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if (error.getCondition() or "").partition(".")[0] in NOTHING_WRITTEN:
+            return None
+        raise
 
 
-def key_bucket(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def month_of(day: Column) -> Column:
+    """The period of a day or timestamp: its month, or ``none``."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
-def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], buckets: int = 1) -> DataFrame:
+def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], period: Column) -> DataFrame:
     """Replace the rows of ``path`` whose keys appear in ``df``, keep the rest, add the new.
 
-    The table is partitioned by a hash bucket of the keys and written with
-    dynamic partition overwrite, so new files replace old ones at job commit
-    and buckets without new keys are never touched.  ``df`` and the kept
-    rows are checkpointed together into the shared checkpoint folder before
-    the write, so the write never reads the files it replaces and ``df`` is
-    computed once.  Returns ``df``'s rows, read from that checkpoint.
-
-    One bucket suits tables sized by the schedule or the task list; give a
-    larger table more buckets so an upsert rewrites only what it touches.
+    ``period`` says which partition a row belongs to.  It must follow from the
+    keys, so that a row and its replacement share a partition; only partitions
+    with new rows are read and rewritten.  ``df`` is checkpointed in the shared
+    folder and so computed once, for the write and for the caller, who gets it
+    back.
     """
-    from retailpulse.session import checkpoint_dir
-
     checkpoint_dir(spark)
-    new = df.withColumn("key_bucket", key_bucket(keys, buckets)).withColumn("_new", F.lit(True))
+    new = df.withColumn(PERIOD, period.cast("string")).checkpoint()
+    merged = new
     existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = new
-    else:
-        old = existing
-        if buckets > 1:
-            touched = [r[0] for r in new.select("key_bucket").distinct().collect()]  # at most ``buckets`` values
-            old = old.where(F.col("key_bucket").isin(*touched))
-        kept = old.select(*df.columns, "key_bucket").join(df.select(*keys), keys, "left_anti")
-        merged = new.unionByName(kept.withColumn("_new", F.lit(False)))
-    merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged.drop("_new"), path, ["key_bucket"])
-    return merged.where("_new").drop("_new", "key_bucket")
+    if existing is not None:
+        touched = existing.withColumn(PERIOD, F.col(PERIOD).cast("string")).join(
+            new.select(PERIOD).distinct(), PERIOD, "left_semi")
+        merged = new.unionByName(touched.select(new.columns).join(new.select(*keys), keys, "left_anti").select(new.columns))
+    overwrite_partitions(merged, path, [PERIOD])
+    return new.drop(PERIOD)
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table written by :func:`upsert_table`, without its bucket column."""
+    """A table written by :func:`upsert_table`, without its partition column."""
     df = read_if_exists(spark, path)
-    return None if df is None else df.drop("key_bucket")
+    return None if df is None else df.drop(PERIOD)

@@ -8,29 +8,41 @@ REQUEST_FIELDS = [("phones", list), ("mails", list), ("msg", str)]
 TASK_FIELDS = [("task_name", str), ("phones", list), ("mails", list), ("cron", str), ("sql", str)]
 
 
-class _Duplicate(Exception):
-    pass
+class _Number(str):
+    """A number as it is written."""
 
 
-def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Duplicate()
-    return dict(pairs)
+class _Object(list):
+    """An object's pairs in order, repeated keys included."""
 
 
 def _parse(body):
+    """The top level of a body as a dict, or None if it is malformed."""
     try:
-        v = json.loads(body, object_pairs_hook=_pairs)
-    except (ValueError, _Duplicate):
+        v = json.loads(body, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number)
+    except ValueError:
         return None
-    return v if isinstance(v, dict) else None
+    if not isinstance(v, _Object) or len({k for k, _ in v}) < len(v):
+        return None
+    return dict(v)
+
+
+def _plain(x):
+    if isinstance(x, _Object):
+        return {k: _plain(v) for k, v in x}
+    if isinstance(x, list):
+        return [_plain(v) for v in x]
+    return json.loads(x) if isinstance(x, _Number) else x
 
 
 def _item_text(x):
     if isinstance(x, str):
-        return x
-    return json.dumps(x, separators=(",", ":"))
+        return str(x)
+    return json.dumps(_plain(x), separators=(",", ":"))
+
+
+def _is(x, kind):
+    return isinstance(x, kind) and not isinstance(x, (_Number, _Object))
 
 
 def _check(v, fields):
@@ -38,7 +50,7 @@ def _check(v, fields):
         if name not in v:
             return f"missing:{name}"
     for name, kind in fields:
-        if not isinstance(v[name], kind):
+        if not _is(v[name], kind):
             return f"type:{name}"
     return None
 
@@ -61,7 +73,7 @@ def validate_task(body):
         return "malformed", None
     if "operation" not in v:
         return "missing:operation", None
-    if v["operation"] != "add" or not isinstance(v["operation"], str):
+    if v["operation"] != "add" or not _is(v["operation"], str):
         return "operation", None
     reason = _check(v, TASK_FIELDS)
     if reason:

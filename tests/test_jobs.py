@@ -13,8 +13,8 @@ from retailpulse.sources.ledger import read_ledger, read_table
 def test_ledger_ingest_is_idempotent_and_normalised(spark, data_dir, tmp_path):
     extract = os.path.join(data_dir, "sf0.001")
     target = str(tmp_path / "ledger")
-    ingest.ledger_ingest(spark, extract, target, files_per_day=2)
-    loaded = ingest.ledger_ingest(spark, extract, target, files_per_day=2)
+    ingest.ledger_ingest(spark, extract, target)
+    loaded = ingest.ledger_ingest(spark, extract, target)
     raw = read_table(spark, extract, "sale_tickets")
     assert loaded.count() == raw.count()
     assert loaded.where(F.col("store_id") != F.rtrim(F.upper("store_id"))).count() == 0

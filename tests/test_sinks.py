@@ -3,18 +3,23 @@
 import os
 import tempfile
 
-from retailpulse.sources.sinks import overwrite_partitions, read_upserted, upsert_table
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from retailpulse.sources.sinks import month_of, overwrite_partitions, read_if_exists, read_upserted, upsert_table
 
 SCHEMA = "run_id string, day date, value int"
 
 
+
 def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="retailpulse-upsert-"), "results")
     first = spark.createDataFrame([(f"r{i}", None, i) for i in range(40)], SCHEMA)
-    upsert_table(spark, first, path, ["run_id"])
+    upsert_table(spark, first, path, ["run_id"], month_of(F.col("day")))
     second = spark.createDataFrame([("r1", None, 100), ("r2", None, 200), ("new", None, 7)], SCHEMA)
-    upsert_table(spark, second, path, ["run_id"])
-    upsert_table(spark, second, path, ["run_id"])  # a re-run changes nothing
+    upsert_table(spark, second, path, ["run_id"], month_of(F.col("day")))
+    upsert_table(spark, second, path, ["run_id"], month_of(F.col("day")))  # a re-run changes nothing
     rows = {r.run_id: r.value for r in read_upserted(spark, path).collect()}
     assert len(rows) == 41
     assert rows["r1"] == 100 and rows["r2"] == 200 and rows["new"] == 7 and rows["r3"] == 3
@@ -25,9 +30,31 @@ def test_partition_overwrite_replaces_only_written_days(spark):
 
     path = os.path.join(tempfile.mkdtemp(prefix="retailpulse-parts-"), "t")
     a = spark.createDataFrame([("a", date(2014, 1, 1), 1), ("b", date(2014, 1, 2), 2)], SCHEMA)
-    overwrite_partitions(a, path, ["day"], spread=3)
+    overwrite_partitions(a, path, ["day"])
     b = spark.createDataFrame([("c", date(2014, 1, 2), 3)], SCHEMA)
     overwrite_partitions(b, path, ["day"])
     overwrite_partitions(b, path, ["day"])
     rows = sorted((r.run_id, r.value) for r in spark.read.parquet(path).collect())
     assert rows == [("a", 1), ("c", 3)]
+
+
+def test_upsert_leaves_other_months_alone(spark, tmp_path):
+    from datetime import date
+
+    path = str(tmp_path / "results")
+    rows = [(f"r{m}", date(2014, m, 1), m) for m in (1, 2, 3)]
+    upsert_table(spark, spark.createDataFrame(rows, SCHEMA), path, ["run_id"], month_of(F.col("day")))
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "results").rglob("*.parquet")}
+    got = upsert_table(spark, spark.createDataFrame([("x", date(2014, 2, 9), 9)], SCHEMA), path, ["run_id"], month_of(F.col("day")))
+    assert [r.run_id for r in got.collect()] == ["x"]
+    now = {p: p.stat().st_mtime_ns for p in (tmp_path / "results").rglob("*.parquet")}
+    assert len(files.items() & now.items()) == 2
+    assert {r.run_id for r in read_upserted(spark, path).collect()} == {"r1", "r2", "r3", "x"}
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert read_if_exists(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken.parquet").write_text("not parquet")
+    with pytest.raises(Exception) as error:
+        read_if_exists(spark, str(tmp_path / "broken.parquet")).collect()
+    assert not isinstance(error.value, AnalysisException) or "PATH_NOT_FOUND" not in str(error.value)
