@@ -198,3 +198,14 @@ def test_registry_job_keeps_newer_definitions(spark, tmp_path):
             spark.conf.set(OUTPUT_DIR_CONF, previous)
         else:
             spark.conf.unset(OUTPUT_DIR_CONF)
+
+
+def test_bodies_are_one_object_with_unique_top_level_keys(spark):
+    # Bodies invented for the test.
+    good = '{"phones":[1.0, 12345678901234567890123, " 2 ", true], "mails":[], "msg":"m", "x":{"a":1,"a":2}}'
+    bodies = [good, good + " trailing", good + '{"a":1}', good + "]", "  " + good + " ", good[:-1] + ', "msg":"n"}', "[1]", ""]
+    raw = spark.createDataFrame([(k, T0, b) for k, b in enumerate(bodies)], schemas.RAW_MESSAGES)
+    got = {r.request_id: r for r in M.validate_requests(raw).collect()}
+    assert [got[k].reason for k in range(len(bodies))] == [
+        None, "malformed", "malformed", "malformed", None, "malformed", "malformed", "malformed"]
+    assert got[0].phones == got[4].phones == ["1.0", "12345678901234567890123", " 2 ", "true"]
