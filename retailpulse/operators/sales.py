@@ -53,11 +53,21 @@ def eligible_sales(tickets: DataFrame) -> DataFrame:
     return normalize_tickets(tickets).where(eligible_condition()).select(*TICKET_COLUMNS)
 
 
-def scope_condition(store_id: Column, scope: rules.StoreScope | None) -> Column:
-    """True for a non-null store inside the scope; no scope passes every store."""
+#: Which tickets count: a scope of stores, any condition on a ticket's columns, or all.
+Scope = rules.StoreScope | Column | None
+
+
+def scope_condition(store_id: Column, scope: Scope) -> Column:
+    """True for a non-null store inside the scope; no scope passes every store.
+
+    A condition is used as it is, on codes upper-cased and right-trimmed; where
+    it is null, the ticket does not count.
+    """
     keep = store_id.isNotNull()
     if scope is None:
         return keep
+    if isinstance(scope, Column):
+        return keep & F.coalesce(scope, F.lit(False))
     if scope.excluded_prefixes:
         keep = keep & ~starts_with_any(store_id, scope.excluded_prefixes)
     if scope.excluded_codes:
@@ -65,7 +75,7 @@ def scope_condition(store_id: Column, scope: rules.StoreScope | None) -> Column:
     return keep
 
 
-def store_scope(tickets: DataFrame, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE) -> DataFrame:
+def store_scope(tickets: DataFrame, scope: Scope = rules.SHIPPED_SCOPE) -> DataFrame:
     """Tickets whose normalised store is in the scope, repeats kept."""
     t = normalize_tickets(tickets)
     return t.where(scope_condition(F.col("store_id"), scope)).select(*TICKET_COLUMNS)
@@ -124,9 +134,9 @@ def net_of_tax(tickets: DataFrame) -> DataFrame:
     return t.select("sale_id", "store_id", "sale_date", "amount", net_double(F.col("amount"), reduced).alias("net"))
 
 
-def active_stores(stores: DataFrame, scope: rules.StoreScope | None = None) -> DataFrame:
-    """Normalised codes of active stores (optionally inside a scope)."""
-    s = normalize_stores(stores).where((F.col("active") == 1) & scope_condition(F.col("store_id"), scope))
+def active_stores(stores: DataFrame) -> DataFrame:
+    """Normalised codes of active stores."""
+    s = normalize_stores(stores).where((F.col("active") == 1) & F.col("store_id").isNotNull())
     return s.select("store_id").distinct()
 
 
@@ -143,13 +153,13 @@ def cancelled_sales(cancellations: DataFrame, tickets: DataFrame) -> DataFrame:
     return c.join(t, "sale_id", "inner")
 
 
-def counted_tickets(tickets: DataFrame, stores: DataFrame, scope: rules.StoreScope | None) -> DataFrame:
+def counted_tickets(tickets: DataFrame, stores: DataFrame, scope: Scope) -> DataFrame:
     """Tickets passing the store tests and having a time: the base of both legs.
 
     Adds ``reduced`` (reduced tax rate) so later sums split gross by divisor.
     """
-    t = normalize_tickets(tickets).where(F.col("sale_time_s").isNotNull())
-    t = t.join(active_stores(stores, scope), "store_id", "left_semi")
+    t = normalize_tickets(tickets).where(F.col("sale_time_s").isNotNull() & scope_condition(F.col("store_id"), scope))
+    t = t.join(active_stores(stores), "store_id", "left_semi")
     return t.withColumn("reduced", is_reduced_rate(F.col("store_id"), F.col("sale_date")))
 
 
@@ -157,8 +167,9 @@ def signed_legs(
     tickets: DataFrame,
     cancellations: DataFrame,
     stores: DataFrame,
-    scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    scope: Scope = rules.SHIPPED_SCOPE,
     reversal_tickets: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Positive sale legs and negative commercial-cancellation legs, bag union.
 
@@ -168,7 +179,7 @@ def signed_legs(
     The cancellation side is not limited by the ticket's date.
     ``reversal_tickets`` (default ``tickets``) is where cancellations look
     their tickets up, for callers that read a narrower set of tickets for the
-    sale leg than for the lookup.
+    sale leg than for the lookup.  ``carry`` names more ticket columns to keep.
     """
     base = counted_tickets(tickets, stores, scope)
     lookup = base if reversal_tickets is None else counted_tickets(reversal_tickets, stores, scope)
@@ -183,12 +194,13 @@ def signed_legs(
         "reduced",
         "loaded_at",
         F.col("loaded_at").alias("row_loaded_at"),
+        *carry,
     )
     cancels = commercial_cancellations(cancellations).select(
         "sale_id", F.col("cancel_date").alias("day"), F.col("loaded_at").alias("cancel_loaded_at")
     )
     reversals = cancels.join(
-        lookup.select("sale_id", "store_id", "sale_type", "sale_time_s", "amount", "reduced", "loaded_at"),
+        lookup.select("sale_id", "store_id", "sale_type", "sale_time_s", "amount", "reduced", "loaded_at", *carry),
         "sale_id",
         "inner",
     ).select(
@@ -202,6 +214,7 @@ def signed_legs(
         "reduced",
         F.greatest("loaded_at", "cancel_loaded_at").alias("loaded_at"),
         F.col("cancel_loaded_at").alias("row_loaded_at"),
+        *carry,
     )
     return sales.unionByName(reversals)
 
@@ -250,7 +263,7 @@ def time_groups(atoms: DataFrame) -> DataFrame:
     return g.withColumn("net", F.coalesce(net_from_gross(F.col("gross_std"), F.col("gross_reduced")), F.lit(0)))
 
 
-def sales_by_time(tickets: DataFrame, stores: DataFrame, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE) -> DataFrame:
+def sales_by_time(tickets: DataFrame, stores: DataFrame, scope: Scope = rules.SHIPPED_SCOPE) -> DataFrame:
     """Counted sales per sale date and exact time: operations and rounded net."""
     base = counted_tickets(tickets, stores, scope).where(eligible_condition())
     legs = base.select(
@@ -270,7 +283,7 @@ def reversals_by_time(
     cancellations: DataFrame,
     tickets: DataFrame,
     stores: DataFrame,
-    scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    scope: Scope = rules.SHIPPED_SCOPE,
 ) -> DataFrame:
     """Commercial cancellations per cancel date and original sale time, negated."""
     base = counted_tickets(tickets, stores, scope)

@@ -21,13 +21,14 @@ from retailpulse.functions.codes import norm_code
 from retailpulse.functions.money import RESULT_MONEY, gross_split, is_reduced_rate, net_from_gross, zero_money
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import sales as sales_ops
+from retailpulse.operators.sales import Scope
 from retailpulse.sources.ledger import Ledger
 
 QUANTILE_ACCURACY = 10000  # rank error about 1 / 10000 of the group
 DISTINCT_RSD = 0.01
 
 
-def close_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+def close_legs(ledger: Ledger, scope: Scope = rules.SHIPPED_SCOPE,
                days: Callable[[Column], Column] | None = None) -> DataFrame:
     """Legs of the close; ``days`` tests the business day and so limits the scans of both legs."""
     legs = sales_ops.signed_legs(ledger.tickets, ledger.cancellations, ledger.stores, scope)
@@ -112,6 +113,31 @@ def store_growth_top10(ledger: Ledger, year: int = 2014, top: int = 10) -> DataF
     return ranked.select("day", F.col("rank").cast("int"), "store_id", "total", "prior_total", "growth")
 
 
+def store_hourly_sales(ledger: Ledger, scope: Scope = rules.SHIPPED_SCOPE) -> DataFrame:
+    """Intraday net per day, hour and store, against the same weekday a year earlier.
+
+    A row exists for each store with counted rows in that hour on either day,
+    on days when any store has some.
+    """
+    legs = sales_ops.signed_legs(ledger.tickets, ledger.cancellations, ledger.stores, scope)
+    legs = legs.where(F.col("sale_time_s") < sales_ops.DAY_SECONDS)
+    hour = F.floor(F.col("sale_time_s") / sales_ops.HOUR_SECONDS).cast("int").alias("hour")
+    nets = legs.groupBy("day", hour, "store_id").agg(F.coalesce(_net(), zero_money()).alias("net"))
+    none = F.lit(None).cast(RESULT_MONEY)
+    roles = F.array(
+        F.struct("day", F.col("net").cast(RESULT_MONEY).alias("net"), none.alias("prior")),
+        F.struct(F.date_add("day", WEEKDAY_LAG_DAYS).alias("day"), none.alias("net"),
+                 F.col("net").cast(RESULT_MONEY).alias("prior")))
+    pairs = nets.select("hour", "store_id", F.explode(roles).alias("r")).groupBy(
+        F.col("r.day").alias("day"), "hour", "store_id").agg(
+        F.max("r.net").alias("current"), F.max("r.prior").alias("prior"))
+    open_days = Window.partitionBy("day")
+    pairs = pairs.withColumn("_open", F.max(F.col("current").isNotNull()).over(open_days)).where("_open")
+    net, prior = F.coalesce("current", zero_money()), F.coalesce("prior", zero_money())
+    return pairs.select("day", "hour", "store_id", net.cast(RESULT_MONEY).alias("net"),
+                        prior.cast(RESULT_MONEY).alias("prior_net"), (net - prior).cast(RESULT_MONEY).alias("delta"))
+
+
 def _eligible_active(ledger: Ledger) -> DataFrame:
     return sales_ops.active_store_sales(sales_ops.eligible_sales(ledger.tickets), ledger.stores)
 

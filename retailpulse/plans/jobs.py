@@ -18,7 +18,10 @@ from retailpulse import rules
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import messages as msg_ops
 from retailpulse.operators import sales as sales_ops
-from retailpulse.plans import analytics, audits, dispatch, history, models, reports, runs as run_plans
+from retailpulse.plans import analytics, audits, dispatch, history, models, reports, schedule
+from retailpulse.plans import runs as run_plans
+from retailpulse.plans import scoped_close as scoped
+from retailpulse.plans.scoped_close import CloseTask
 from retailpulse.session import checkpoint_dir, table_path
 from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
@@ -346,6 +349,12 @@ def _addressed(spark: SparkSession, base_dir: str) -> DataFrame:
     return dispatch.address(runs, registry, _report_messages(spark, L, runs))
 
 
+def task_schedule(spark: SparkSession, base_dir: str, first: date = date(2014, 1, 1),
+                  last: date = date(2014, 12, 31)) -> DataFrame:
+    """The runs due from the registered tasks' cron texts, with the definition in force at each."""
+    return schedule.task_schedule(_table(spark, base_dir, "raw_tasks"), first, last)
+
+
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's message addressed to its task's recipients."""
     return _addressed(spark, base_dir).drop("report_day")
@@ -399,6 +408,24 @@ def store_growth_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.store_growth_top10(_ledger(spark, base_dir))
 
 
+def store_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intraday net per store and hour against the same weekday a year earlier."""
+    return analytics.store_hourly_sales(_ledger(spark, base_dir))
+
+
+# Tasks of the scoped close example: the chain, its credit sales, and the TCI stores around a year's end.
+SCOPED_TASKS = [
+    CloseTask("chain", date(2014, 1, 1), date(2014, 12, 31), 364),
+    CloseTask("credit", date(2014, 1, 1), date(2014, 12, 31), None, "sale_type LIKE '1%'"),
+    CloseTask("tci", date(2013, 12, 1), date(2014, 1, 31), 28, "store_id LIKE 'TCI%'"),
+]
+
+
+def scoped_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily close of several tasks, each with its own days and tickets."""
+    return scoped.scoped_close(spark, _ledger(spark, base_dir), SCOPED_TASKS)
+
+
 def cancellation_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each store's monthly sales cancelled for commercial reasons."""
     return analytics.cancellation_rate_by_store(_ledger(spark, base_dir))
@@ -466,9 +493,10 @@ BACKFILL_FIRST = date(2014, 6, 8)
 BACKFILL_LAST = date(2014, 6, 14)
 
 
-def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every scheduled report of a week in one job, written partitioned by report day."""
-    df = _materialize(spark, history.report_backfill(spark, _ledger(spark, base_dir), BACKFILL_FIRST, BACKFILL_LAST))
+def report_backfill(spark: SparkSession, base_dir: str, first: date = BACKFILL_FIRST, last: date = BACKFILL_LAST,
+                    scope: sales_ops.Scope = rules.SHIPPED_SCOPE) -> DataFrame:
+    """Every scheduled report of a range of days in one job, written partitioned by report day."""
+    df = _materialize(spark, history.report_backfill(spark, _ledger(spark, base_dir), first, last, scope=scope))
     overwrite_partitions(df, table_path(spark, "report_backfill"), ["report_day"])
     return df.drop("report_day")
 

@@ -17,7 +17,7 @@ from retailpulse import rules
 from retailpulse.functions.money import RESULT_MONEY, net_from_gross, zero_money
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators.grids import TYPE_BUCKETS, cash_grid, intraday_grid, sales_grid, type_grid
-from retailpulse.operators.sales import signed_legs
+from retailpulse.operators.sales import Scope, signed_legs
 from retailpulse.plans.render import by_type_text, cash_flow_text, intraday_text
 from retailpulse.plans.runs import distinct_runs, with_calendar, with_labels
 from retailpulse.session import checkpoint_dir
@@ -57,7 +57,7 @@ def on_days(df: DataFrame, date_col: str, days: DataFrame | None) -> DataFrame:
     return df.join(days.select(F.col("day").alias(date_col)), date_col, "left_semi").select(df.columns)
 
 
-def sales_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+def sales_legs(ledger: Ledger, scope: Scope = rules.SHIPPED_SCOPE,
                days: DataFrame | None = None) -> DataFrame:
     """Signed legs booked on the given days; cancellations find their tickets of any date."""
     return signed_legs(
@@ -70,7 +70,7 @@ def sales_legs(ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SC
 
 
 def sales_facts(
-    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, days: DataFrame | None = None
+    ledger: Ledger, scope: Scope = rules.SHIPPED_SCOPE, days: DataFrame | None = None
 ) -> SalesFacts:
     """Facts of a single sales report, limited to the days it asks for."""
     legs = sales_legs(ledger, scope, days)
@@ -79,7 +79,7 @@ def sales_facts(
 
 
 def shared_sales_facts(
-    ledger: Ledger, scope: rules.StoreScope | None = rules.SHIPPED_SCOPE, days: DataFrame | None = None
+    ledger: Ledger, scope: Scope = rules.SHIPPED_SCOPE, days: DataFrame | None = None
 ) -> SalesFacts:
     """Facts for several sales reports: both hour grids, computed once and checkpointed."""
     checkpoint_dir(ledger.tickets.sparkSession)
@@ -152,7 +152,7 @@ def intraday_totals(runs: DataFrame, grid: DataFrame) -> DataFrame:
 def intraday_sales(
     ledger: Ledger,
     report_runs: DataFrame,
-    scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    scope: Scope = rules.SHIPPED_SCOPE,
     facts: SalesFacts | None = None,
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:
@@ -261,7 +261,7 @@ def type_report(runs: DataFrame, grid: DataFrame, hour_of_run: Column) -> DataFr
 def intraday_sales_by_type(
     ledger: Ledger,
     report_runs: DataFrame,
-    scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    scope: Scope = rules.SHIPPED_SCOPE,
     facts: SalesFacts | None = None,
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:
@@ -277,7 +277,7 @@ def intraday_sales_by_type(
 def daily_close(
     ledger: Ledger,
     report_runs: DataFrame,
-    scope: rules.StoreScope | None = rules.SHIPPED_SCOPE,
+    scope: Scope = rules.SHIPPED_SCOPE,
     facts: SalesFacts | None = None,
     labels: rules.Labels = rules.LABELS,
 ) -> DataFrame:

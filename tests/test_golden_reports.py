@@ -91,3 +91,14 @@ def test_cash_flow(spark):
     r = reports.cash_flow(golden_ledger(spark), _runs(spark, "cash_flow", None)).collect()[0]
     assert r.message == R4
     assert r.total == D("2429.00")
+
+
+def test_empty_report_day_keeps_its_date_line(spark):
+    """An empty report day loses its amounts; an empty comparison day its date line too."""
+    ledger = golden_ledger(spark)
+    for report, build in (("close", reports.daily_close), ("intraday_by_type", reports.intraday_sales_by_type)):
+        runs = golden_runs(spark, [("r", "t", report, "weekday", AS_OF.replace(year=2016))])
+        message = build(ledger, runs).first().message
+        blocks = message.split("Ventas 201")
+        assert blocks[2].splitlines() == ["6", "", "Fecha: 11/06/2016", "-" * 34]
+        assert blocks[1].splitlines() == ["5", "", "-" * 34, ""]
