@@ -80,11 +80,12 @@ def _parsed(raw: DataFrame) -> DataFrame:
     """
     # Without this setting, a key repeated in a nested object fails the whole body.
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    alone = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull())
+    as_item = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    as_value = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
     keys = F.json_object_keys("body")
-    whole = alone & (F.size(keys) == F.size(F.array_distinct(keys)))
-    return raw.dropDuplicates(["request_id"]).withColumn("_v", F.when(whole, F.try_parse_json("body")))
+    whole = (F.size(keys) == F.size(F.array_distinct(keys))) & as_item.isNotNull()
+    value = F.when(whole, F.try_variant_get(as_value, "$.b", "variant"))
+    return raw.dropDuplicates(["request_id"]).withColumn("_v", value)
 
 
 def _is_object(v: Column) -> Column:
