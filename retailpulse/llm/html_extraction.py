@@ -54,11 +54,12 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|d
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 #: Parts of class names and ids that mark what surrounds an article.
 SURROUNDS = {
-    "ad", "ads", "adsense", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login",
-    "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager",
-    "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share",
-    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "adsense", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "commentlist", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright",
+    "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
+    "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related",
+    "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
+    "subscribe", "teaser", "teasers", "toolbar", "topbar", "widget",
 }
 #: With one of these, a name describes the layout around the text.
 LAYOUT = {"has", "no", "with", "without", "wrapper", "container", "layout"}

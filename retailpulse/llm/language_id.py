@@ -236,6 +236,9 @@ def identify_languages(df: DataFrame, model: LanguageModel, text_col: str = "tex
     return with_text_columns(df, text_col, new, make, keep)
 
 
-def is_identified(least_score: float = 0.35) -> Column:
-    """Whether a language stands out in a document, alone or beside another it switches with."""
+def is_identified(least_score: float = 0.0) -> Column:
+    """Whether a document has a language, which makes up at least the given share of its words.
+
+    By default texts that switch between many languages count, too.
+    """
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
