@@ -14,7 +14,6 @@ no cutoff and rejects nothing.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
 
