@@ -224,15 +224,21 @@ def group_near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "
 
 def drop_near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id, with all its columns.
+    """Keep one row of each group, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id count as one document, of which one row stays.
-    Rows with a null id cannot be told apart and all stay.
+    Rows are judged by their fingerprints alone, so those with a null or a
+    repeated id are grouped like any other.  A row with an id goes before rows
+    without; among equal ids a digest of the text decides.
     """
-    groups = group_near_duplicates(df, text_col, id_col, shingle_words, radius)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = df.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.select(df.columns).unionByName(df.where(F.col(id_col).isNull()))
+    row = F.concat_ws(" ", F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256),
+                      F.col(id_col).cast("string"))
+    marked = fingerprints(df.select(text_col, id_col, row.alias("_row")), text_col, [id_col, "_row"], shingle_words)
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    prints = marked.groupBy("simhash").agg(F.min(order).alias("first")).checkpoint()
+    found = components(near_links(prints.select("simhash", F.col("simhash").alias("id")), radius))
+    first = prints.join(found, prints["simhash"] == found["node"], "left").groupBy(
+        F.coalesce("component", "simhash")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return df.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(df.columns)
 
 
 def fingerprint_digits(groups: DataFrame) -> DataFrame:

@@ -89,5 +89,16 @@ def test_one_document_of_each_group_stays(spark):
     for row in found.values():
         sizes[row["component_id"]] += 1
     assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted(sizes)
-    assert kept.where("doc_id is null").count() == 1
+    assert kept.where("doc_id is null").count() == 0  # a copy of the first document
     assert simhash.drop_near_duplicates(df.where("false")).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_their_text(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(rng.choices("abcdefghijklmnop", k=400)) for _ in range(4))
+    near = b.replace("a b", "a c", 1)
+    rows = [(None, a), (None, a), (None, b), (None, near), (7, c), (7, d), (7, d), (8, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    texts = {r["text"]: r["doc_id"] for r in kept}
+    assert (texts[a], texts[c], texts[d]) == (None, 7, 7) and (b in texts) != (near in texts)
