@@ -27,7 +27,7 @@ FEATURES = 1 << 17
 #: Bounds of the training sample: documents per language, and characters taken from each.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_CHARS = 6000
-#: Documents are dealt by a hash of their id into so many shares, to draw some of them.
+#: Documents are dealt by a hash of id and text into so many shares, to draw some of them.
 SHARES = 1_000_000_007
 #: Training texts are cut into pieces and mixed, so that transitions are seen.
 PIECE_WORDS = 30
@@ -194,19 +194,20 @@ def has_letter(text: str | None) -> bool:
 
 
 def training_sample(df: DataFrame, text_col: str, lang_col: str, id_col: str) -> DataFrame:
-    """At most ``SAMPLE_DOCUMENTS`` labelled documents of each language, chosen by a hash of their id.
+    """At most ``SAMPLE_DOCUMENTS`` labelled documents of each language, chosen by a hash of id and text.
 
-    A share of each language that holds about three times as many is drawn
-    first, so no task ranks a whole language.
+    Rows without an id are drawn like others; rows that repeat both id and text
+    count once.  A share of each language that holds about three times as many
+    is drawn first, so no task ranks a whole language.
     """
-    labelled = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
-    sizes = labelled.groupBy(lang_col).agg(F.count("*").alias("_n"))
-    place = F.pmod(F.xxhash64(id_col), F.lit(SHARES)).cast("double")
-    drawn = labelled.join(F.broadcast(sizes), lang_col).where(place * F.col("_n") <= 3 * SAMPLE_DOCUMENTS * SHARES)
-    chosen = F.row_number().over(Window.partitionBy(lang_col).orderBy(place, id_col))
-    ids = drawn.withColumn("_k", chosen).where(F.col("_k") <= SAMPLE_DOCUMENTS).select(id_col)
-    return df.join(F.broadcast(ids), id_col, "left_semi").select(
-        F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"), id_col)
+    place = F.pmod(F.xxhash64(id_col, text_col), F.lit(SHARES)).cast("double")
+    labelled = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"), place.alias("place"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("place").alias("_n"))
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(
+        F.col("place") * F.col("_n") <= 3 * SAMPLE_DOCUMENTS * SHARES).dropDuplicates(["lang", "place"])
+    chosen = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    return drawn.withColumn("_k", chosen).where(F.col("_k") <= SAMPLE_DOCUMENTS).select("text", "lang", "place")
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:

@@ -58,3 +58,14 @@ def test_documents(spark, model):
     assert sum(found[k]["lang_pred"] == ["aa", "bb"][k % 2] for k in range(60)) >= 58
     nothing = language_id.train(df.where("false"), lang_col="LANG")
     assert {r["lang_pred"] for r in language_id.identify_languages(df, nothing).collect()} == {"und"}
+
+
+def test_rows_without_an_id_are_learned_from(spark):
+    rng = random.Random(5)
+    rows = [(None, text(rng, "aa", 20), "aa") for _ in range(400)] + [(k, text(rng, "bb", 20), "bb") for k in range(400)]
+    rows += [(None, rows[0][1], "aa")] * 2000  # copies count once
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = language_id.training_sample(df, "text", "lang", "doc_id").collect()
+    assert sorted(r["lang"] for r in drawn) == ["aa"] * 300 + ["bb"] * 300
+    assert len({r["text"] for r in drawn}) == 600
+    assert language_id.train(df).labels == ["aa", "bb"]
