@@ -4,8 +4,9 @@ Two scans run over each text.  Fixed patterns find well-known forms.  A lexer
 then reads assignments (``name = "literal"``, ``"name": "literal"``,
 ``NAME=literal`` and the like) into name-literal pairs, follows constants into
 the names they are assigned to, and scores each literal by how sensitive the
-names it reaches are and how much it looks like a generated value.  So
-``k = "9f…"; api_secret = k`` marks the literal although ``k`` says nothing.
+names it reaches are and how much it looks like a password or a generated value.
+So ``k = "9f…"; api_secret = k`` marks the literal although ``k`` says nothing.
+In ``name: type = "literal"`` the literal belongs to the name before the type.
 """
 
 from __future__ import annotations
@@ -43,6 +44,11 @@ NAME_WINDOW = 120
 NAME = re.compile(r"""([\w$.-]+)["'\])}]*[ \t]*\Z""")
 TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""")
 PLUS = re.compile(r"[ \t]*\+")
+#: What may stand between a name's colon and its equals sign: ``str``, ``Optional[str]``, ``string | null``, ``&'static str``.
+_TYPE = r"""[&*]*(?:'\w++[ \t]+)?([\w$.]++)((?:<[^\n="]{0,80}>|\[[^\n="]{0,80}\])*[?!]?)"""
+ANNOTATION = re.compile(rf"[ \t]*{_TYPE}((?:[ \t]*\|[ \t]*{_TYPE})*)[ \t]*(?==(?![=>~])[ \t]*\S)")
+#: Types of text.  Any other single word before an equals sign may be a name, as in ``Note: key = "literal"``.
+TEXT_TYPES = {"str", "string", "bytes", "text", "char", "charsequence", "any", "object", "unknown"}
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 #: How strongly a part of a name speaks for a credential.
@@ -63,14 +69,21 @@ def name_score(name: str) -> float:
     return 1 - math.prod(1 - SENSITIVE.get(p, 0.0) for p in parts)
 
 
-def literal_score(value: str) -> float:
-    """Between 0 and 1: how much a literal looks generated, by its information in bits."""
-    if len(value) < 8 or not value.isascii() or any(c.isspace() for c in value) or value[0] in "$%{<":
+def literal_score(value: str, quoted: bool) -> float:
+    """Between 0 and 1: how much a literal looks like a credential, by its information in bits.
+
+    A quoted word may be a password.  Without quotes it is rather a name or prose.
+    """
+    if len(value) < (6 if quoted else 8) or not value.isascii() or any(c.isspace() for c in value):
+        return 0.0
+    if value[0] in "$%{<" or value == PLACEHOLDER:
         return 0.0
     counts = Counter(value)
     bits = -sum(n * math.log2(n / len(value)) for n in counts.values())
-    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-    return min(1.0, bits / 40) * (1.0 if mixed else 0.5)
+    share = min(1.0, bits / 40)
+    if any(c.isdigit() for c in value) and any(c.isalpha() for c in value):
+        return share**0.4
+    return min(0.75, share**0.4) if quoted else 0.5 * share
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
@@ -78,11 +91,18 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
     constants: dict[str, list[tuple[int, int]]] = {}
     scores: dict[tuple[int, int], float] = {}
     upto = 0
+    declared, equals = "", -1  # a name with a type, and the place of its equals sign
     for operator in OPERATOR.finditer(text):
         if operator.start() < upto:
             continue  # inside the literal just read
         name = NAME.search(text, max(upto, operator.start() - NAME_WINDOW), operator.start())
-        if name is None:
+        names = [name[1]] if name else []
+        if operator.start() == equals:
+            names = [declared] + [n for n in names if n.lower() not in TEXT_TYPES]
+        elif names and operator[0] == ":" and (annotation := ANNOTATION.match(text, operator.end())):
+            declared, equals = name[1], annotation.end()
+            continue
+        if not names:
             continue
         at, literals = operator.end(), []
         while term := TERM.match(text, at):
@@ -97,11 +117,12 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
             if not (plus := PLUS.match(text, at)):
                 break
             at = plus.end()
-        constants[name[1]] = literals
-        if score := name_score(name[1]):
+        constants.update(dict.fromkeys(names, literals))
+        if score := max(map(name_score, names)):
             for span in literals:
                 scores[span] = max(scores.get(span, 0.0), score)
-    return sorted(s for s, score in scores.items() if score * literal_score(text[s[0] : s[1]]) >= THRESHOLD)
+    return sorted((a, b) for (a, b), score in scores.items()
+                  if score * literal_score(text[a:b], text[a - 1] in "\"'") >= THRESHOLD)
 
 
 def scan(text: str) -> list[tuple[str, int, int, int, int]]:
