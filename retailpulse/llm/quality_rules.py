@@ -2,13 +2,14 @@
 
 Each rule rejects documents whose measure (share of symbols, of repeated lines
 or words, mean word length) lies beyond a cutoff.  Cutoffs are chosen per
-stratum, such as a language, on labelled documents that nothing was fitted to:
-going from the mildest cutoff to stricter ones, each is tested with the exact
-binomial distribution and accepted only if the share of good documents it
-rejects is shown to lie below the limit.  The first failure ends the sequence.
-The allowed error is divided by the number of rules and strata, so all cutoffs
-hold together with the stated confidence.  A stratum with too few labels gets
-no cutoff and rejects nothing.
+stratum, such as a language, on labelled documents that nothing was fitted to.
+All rules become stricter together, in fixed steps: each step is tested with
+the exact binomial distribution and accepted only if the share of good
+documents that its rules reject between them is shown to lie below the limit.
+The first failure ends the sequence.  The allowed error is divided by the
+number of strata, so all cutoffs hold together with the stated confidence.  A
+stratum with too few labels gets no cutoff and rejects nothing; with four
+strata, 217 good documents can be enough.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from retailpulse.llm.batches import with_text_columns
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Steps from the mildest cutoffs of all rules to the strictest.
+STEPS = 40
 
 #: Of all good documents of a stratum, at most this share may be rejected, with this confidence.
 FALSE_REJECTION = 0.02
@@ -88,6 +93,12 @@ def _worse_first(rule: str) -> list[float]:
     return [-c for c in CUTOFFS[rule]] if rule == "low_word_length" else CUTOFFS[rule]
 
 
+def joint_cutoffs() -> list[dict[str, float]]:
+    """The cutoffs of all rules at each step; whatever a step rejects, the next one rejects too."""
+    rules = {rule: _worse_first(rule) for rule in CUTOFFS}
+    return [{rule: c[round(k * (len(c) - 1) / (STEPS - 1))] for rule, c in rules.items()} for k in range(STEPS)]
+
+
 def shown_below(rejected: int, total: int, limit: float, error: float) -> bool:
     """Whether ``rejected`` of ``total`` shows a true share below ``limit``, by the exact binomial tail."""
     if total == 0 or rejected >= total * limit:
@@ -99,20 +110,19 @@ def shown_below(rejected: int, total: int, limit: float, error: float) -> bool:
     return tail <= error
 
 
-def select_cutoff(cutoffs: Sequence[float], good: Sequence[int], poor: Sequence[int], limit: float,
-                  error: float) -> float | None:
-    """The cutoff to use, given how many good and poor labelled documents lie beyond each.
+def select_step(good: Sequence[int], poor: Sequence[int], limit: float, error: float) -> int | None:
+    """The step to use, given how many good and poor labelled documents each rejects.
 
     The last entry of ``good`` and ``poor`` counts all documents.  Of the
-    cutoffs proven safe, the one that rejects the most poor documents wins,
+    steps proven safe, the one that rejects the most poor documents wins,
     after charging each good one rejected tenfold; the milder wins a tie.
     """
     best, value = None, 0
-    for cutoff, g, p in zip(cutoffs, good, poor):
+    for step, (g, p) in enumerate(zip(good[:-1], poor[:-1])):
         if not shown_below(g, good[-1], limit, error):
             break
         if p - 10 * g > value:
-            best, value = cutoff, p - 10 * g
+            best, value = step, p - 10 * g
     return best
 
 
@@ -123,27 +133,21 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, id_col:
 
     Only one row of counts per stratum reaches the driver.
     """
-    counts = []
-    for rule, value in rule_values().items():
-        for k, cutoff in enumerate(_worse_first(rule)):
-            beyond = value > cutoff
-            counts += [F.count_if(beyond & F.col("_good")).alias(f"{rule}_{k}_good"),
-                       F.count_if(beyond & ~F.col("_good")).alias(f"{rule}_{k}_poor")]
+    steps, values, counts = joint_cutoffs(), rule_values(), []
+    for k, cutoffs in enumerate(steps):
+        beyond = reduce(or_, [values[rule] > cutoff for rule, cutoff in cutoffs.items()])
+        counts += [F.count_if(beyond & F.col("_good")).alias(f"good_{k}"),
+                   F.count_if(beyond & ~F.col("_good")).alias(f"poor_{k}")]
     labelled = measures.join(
         labels.where(F.col(label_col).isNotNull()).select(id_col, (F.col(label_col) == 1).alias("_good")), id_col)
     rows = labelled.groupBy(F.coalesce(F.col(stratum), F.lit("")).alias("_stratum")).agg(
         F.count_if("_good").alias("good"), F.count_if(~F.col("_good")).alias("poor"), *counts).collect()
-    limit = false_rejection / len(CUTOFFS)
-    error = (1 - confidence) / (len(CUTOFFS) * max(1, len(rows)))
     chosen = []
     for row in rows:
-        for rule in CUTOFFS:
-            cutoffs = _worse_first(rule)
-            good, poor = ([row[f"{rule}_{k}_{kind}"] for k in range(len(cutoffs))] + [row[kind]]
-                          for kind in ("good", "poor"))
-            cutoff = select_cutoff(cutoffs, good, poor, limit, error)
-            if cutoff is not None:
-                chosen.append((row["_stratum"], rule, float(cutoff)))
+        good, poor = ([row[f"{kind}_{k}"] for k in range(len(steps))] + [row[kind]] for kind in ("good", "poor"))
+        step = select_step(good, poor, false_rejection, (1 - confidence) / len(rows))
+        if step is not None:
+            chosen += [(row["_stratum"], rule, float(cutoff)) for rule, cutoff in steps[step].items()]
     return chosen
 
 
