@@ -17,6 +17,7 @@ from retailpulse.llm import (
     bpe,
     decontamination,
     html_extraction,
+    importance_resampling,
     language_id,
     license_scan,
     lm_scoring,
@@ -103,3 +104,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     best = F.try_element_at("licenses", F.lit(1))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), best["license"].alias("license"),
                         best["dice"].alias("dice"), "licenses")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents of at least 20 words, by likeness to the benchmark texts."""
+    checkpoint_dir(spark)
+    drawn = importance_resampling.resample(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
