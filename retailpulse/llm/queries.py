@@ -24,6 +24,7 @@ from retailpulse.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    source_divergence,
 )
 from retailpulse.session import checkpoint_dir
 
@@ -112,3 +113,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     drawn = importance_resampling.resample(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the vocabulary of the sources of each language."""
+    checkpoint_dir(spark)
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
