@@ -21,6 +21,7 @@ from retailpulse.llm import (
     language_id,
     license_scan,
     lm_scoring,
+    personal_data,
     quality_rules,
     secret_scan,
     simhash,
@@ -119,3 +120,9 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the vocabulary of the sources of each language."""
     checkpoint_dir(spark)
     return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document by pattern and by context."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"), personal_data.train(), keep=["doc_id"])
+    return personal_data.personal_data_digests(found)
