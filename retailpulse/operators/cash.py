@@ -31,14 +31,17 @@ def sales_with_credit(tickets: DataFrame, credits: DataFrame) -> DataFrame:
     return tickets.select(*TICKET_COLUMNS).join(c, "sale_id", "left").select(*TICKET_COLUMNS, "down_payment")
 
 
-def sale_receipts(tickets: DataFrame, credits: DataFrame) -> DataFrame:
-    """Cash taken at sale per ticket: full amount for cash and card, down payment otherwise."""
-    t = tickets.select("sale_id", "sale_date", "sale_time_s", norm_code("sale_type").alias("sale_type"), "amount")
+def sale_receipts(tickets: DataFrame, credits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cash taken at sale per ticket: full amount for cash and card, down payment otherwise.
+
+    ``carry`` names more ticket columns to keep.
+    """
+    t = tickets.select("sale_id", "sale_date", "sale_time_s", norm_code("sale_type").alias("sale_type"), "amount", *carry)
     t = t.withColumn("bucket", sale_bucket(F.col("sale_type"))).where(F.col("bucket").isNotNull())
     c = credits.select("sale_id", "down_payment")
     joined = t.join(c, "sale_id", "left")
     value = F.when(F.col("bucket").isin("cash", "card"), F.col("amount")).otherwise(F.col("down_payment"))
-    return joined.select("sale_id", "sale_date", "sale_time_s", "bucket", value.cast("decimal(14,2)").alias("value"))
+    return joined.select("sale_id", "sale_date", "sale_time_s", "bucket", value.cast("decimal(14,2)").alias("value"), *carry)
 
 
 def refund_outflows(cancellations: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -127,11 +130,12 @@ def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame,
     are unioned and joined to the tickets in a single join.  Refunds carry
     their ticket's sale hour; collections carry ``WHOLE_DAY_HOUR``.
     ``lookup_tickets`` (default ``tickets``) is where refunds and payments
-    find their tickets.
+    find their tickets.  ``loaded_at`` is when the last row that a movement
+    needs was loaded; credits do not count for it.
     """
     lookup = tickets if lookup_tickets is None else lookup_tickets
-    receipts = sale_receipts(tickets, credits).select(
-        F.col("sale_date").alias("day"), "sale_time_s", "bucket", "value"
+    receipts = sale_receipts(tickets, credits, ("loaded_at",)).select(
+        F.col("sale_date").alias("day"), "sale_time_s", "bucket", "value", "loaded_at"
     )
     refunds = cash_cancellations(cancellations).select(
         "sale_id",
@@ -141,6 +145,7 @@ def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame,
         (-(F.col("refund_down") + F.col("refund_down_rest") + F.col("refund_principal") + F.col("refund_interest")))
         .cast("decimal(14,2)")
         .alias("value"),
+        F.col("loaded_at").alias("row_loaded_at"),
     )
     pay = payments.where(
         ~starts_with_any(norm_code("pay_point"), rules.EXCLUDED_PAY_POINT_PREFIXES)
@@ -152,9 +157,11 @@ def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame,
         F.lit(False).alias("at_sale_time"),
         channel_bucket(F.col("jurisdiction"), F.col("collector"), F.col("credit_collector")).alias("channel"),
         (F.col("principal") + F.col("interest")).cast("decimal(14,2)").alias("value"),
+        F.col("loaded_at").alias("row_loaded_at"),
     )
     t = lookup.select(
         "sale_id",
+        "loaded_at",
         "sale_time_s",
         sale_bucket(norm_code("sale_type")).alias("type_bucket"),
         norm_code("store_id").startswith(rules.COLLECTION_STORE_PREFIX).alias("collection_store"),
@@ -167,6 +174,7 @@ def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame,
         F.when(F.col("at_sale_time"), F.col("sale_time_s")).alias("sale_time_s"),
         F.when(F.col("at_sale_time"), F.col("type_bucket")).otherwise(F.col("channel")).alias("bucket"),
         "value",
+        F.greatest("loaded_at", "row_loaded_at").alias("loaded_at"),
         "at_sale_time",
     )
     return receipts.withColumn("at_sale_time", F.lit(True)).unionByName(referred).select(
@@ -178,4 +186,5 @@ def cash_rows(tickets: DataFrame, cancellations: DataFrame, payments: DataFrame,
         "at_sale_time",
         "bucket",
         "value",
+        "loaded_at",
     )

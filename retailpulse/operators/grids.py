@@ -13,7 +13,7 @@ read, so a running total rounds exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse import rules
@@ -21,7 +21,6 @@ from retailpulse.functions.money import gross_split, net_from_gross
 from retailpulse.operators.sales import DAY_SECONDS, HOUR_SECONDS, time_groups
 
 
-
 def cumulate(hourly: DataFrame, columns: list[str], first: int, last: int) -> DataFrame:
     """Dense running totals per day from per-hour rows, in one aggregation.
 
@@ -99,6 +98,36 @@ def type_grid(atoms: DataFrame) -> DataFrame:
     return cumulate(hourly, sums, 0, 24).select("day", "hour", *sums)
 
 
+TYPE_SUMS = tuple(f"{b}_{r}" for b in TYPE_BUCKETS for r in ("std", "red"))
+#: What the sales grid adds up hour by hour.
+HOUR_SUMS = ("net", "ops", "rows", *TYPE_SUMS)
+
+
+def leg_groups(legs: DataFrame, *more: str) -> DataFrame:
+    """Legs per day, sign and sale time (and ``more`` columns): their number and gross sums per type and rate."""
+    sums = []
+    for name, code in (*rules.TYPE_COLUMNS, ("total", None)):
+        std, red = gross_split(F.col("amount"), F.col("reduced"), None if code is None else F.col("sale_type") == code)
+        sums += [std.alias(f"{name}_std"), red.alias(f"{name}_red")]
+    return legs.groupBy("day", "sign", "sale_time_s", *more).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def hour_sums(groups: DataFrame, *more: str) -> DataFrame:
+    """``HOUR_SUMS`` per day and sale hour of :func:`leg_groups` with their rounded ``net``."""
+    counted = F.col("sale_time_s") <= DAY_SECONDS
+    return groups.groupBy("day", hour_of().alias("hour"), *more).agg(
+        F.sum(F.col("sign") * F.col("net")).alias("net"),
+        F.sum(F.col("sign") * F.col("n")).alias("ops"),
+        F.sum(F.when(counted, F.col("n"))).alias("rows"),
+        *[F.sum(F.when(counted, F.col("sign") * F.col(c))).alias(c) for c in TYPE_SUMS])
+
+
+def running_columns() -> list[Column]:
+    """The columns of the sales grid that reports read, from running ``HOUR_SUMS``."""
+    return [F.col("net").cast("decimal(38,2)").alias("running_net"), F.col("ops").cast("long").alias("running_ops"),
+            F.col("rows"), *[F.col(c) for c in TYPE_SUMS]]
+
+
 def sales_grid(legs: DataFrame) -> DataFrame:
     """Both hour grids in one, (day, hour 0..24), from one grouping of the legs.
 
@@ -107,26 +136,20 @@ def sales_grid(legs: DataFrame) -> DataFrame:
     figures add the groups up.  Holds the columns of :func:`intraday_grid`
     (its rows are the hours up to 23) and of :func:`type_grid`.
     """
-    sums, counted = [], F.col("sale_time_s") <= DAY_SECONDS
-    for name, code in (*rules.TYPE_COLUMNS, ("total", None)):
-        std, red = gross_split(F.col("amount"), F.col("reduced"), None if code is None else F.col("sale_type") == code)
-        sums += [std.alias(f"{name}_std"), red.alias(f"{name}_red")]
-    groups = legs.groupBy("day", "sign", "sale_time_s").agg(F.count(F.lit(1)).alias("n"), *sums)
     net = F.coalesce(net_from_gross(F.col("total_std"), F.col("total_red")), F.lit(0))
-    types = [f"{b}_{r}" for b in TYPE_BUCKETS for r in ("std", "red")]
-    hourly = groups.groupBy("day", hour_of().alias("hour")).agg(
-        F.sum(F.col("sign") * net).alias("net"),
-        F.sum(F.col("sign") * F.col("n")).alias("ops"),
-        F.sum(F.when(counted, F.col("n"))).alias("rows"),
-        *[F.sum(F.when(counted, F.col("sign") * F.col(c))).alias(c) for c in types])
-    grid = cumulate(hourly, ["net", "ops", "rows", *types], 0, 24)
+    grid = cumulate(hour_sums(leg_groups(legs).withColumn("net", net)), list(HOUR_SUMS), 0, 24)
     return grid.select(
         "day", "hour",
         F.col("net_hour").cast("decimal(38,2)").alias("hour_net"),
         F.col("ops_hour").cast("long").alias("hour_ops"),
-        F.col("net").cast("decimal(38,2)").alias("running_net"),
-        F.col("ops").cast("long").alias("running_ops"),
-        "rows", *types)
+        *running_columns())
+
+
+def cash_hours(rows: DataFrame, *more: str) -> DataFrame:
+    """Cash movements per day and hour (and ``more`` columns), one column per bucket."""
+    kept = rows.where(~F.col("at_sale_time") | (F.col("sale_time_s") < DAY_SECONDS))
+    aggs = [F.sum(F.when(F.col("bucket") == b, F.col("value"))).alias(b) for b in rules.CASH_BUCKETS]
+    return kept.groupBy("day", "hour", *more).agg(*aggs)
 
 
 def cash_grid(rows: DataFrame) -> DataFrame:
@@ -136,9 +159,6 @@ def cash_grid(rows: DataFrame) -> DataFrame:
     and every whole-day collection (hour -1), so hour -1 is a report before
     the first hour and hour 23 the whole day.
     """
-    kept = rows.where(~F.col("at_sale_time") | (F.col("sale_time_s") < DAY_SECONDS))
-    aggs = [F.sum(F.when(F.col("bucket") == b, F.col("value"))).alias(b) for b in rules.CASH_BUCKETS]
-    hourly = kept.groupBy("day", "hour").agg(*aggs)
-    grid = cumulate(hourly, list(rules.CASH_BUCKETS), -1, 23)
+    grid = cumulate(cash_hours(rows), list(rules.CASH_BUCKETS), -1, 23)
     return grid.select("day", "hour", *[F.col(b).cast("decimal(38,2)").alias(b) for b in rules.CASH_BUCKETS])
 

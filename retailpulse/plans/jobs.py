@@ -18,7 +18,7 @@ from retailpulse import rules
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import messages as msg_ops
 from retailpulse.operators import sales as sales_ops
-from retailpulse.plans import analytics, audits, dispatch, history, models, reports, schedule
+from retailpulse.plans import analytics, audits, dispatch, history, models, replay, reports, schedule
 from retailpulse.plans import runs as run_plans
 from retailpulse.plans import scoped_close as scoped
 from retailpulse.plans.scoped_close import CloseTask
@@ -385,6 +385,12 @@ def scheduled_report_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("run_id", "task_name", "phones", "mails", "msg", "body")
 
 
+def dispatch_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each run could have sent when it fired, and whether its report has changed since."""
+    return replay.dispatch_replay(_ledger(spark, base_dir), _table(spark, base_dir, "report_runs"),
+                                  _table(spark, base_dir, "raw_tasks"))
+
+
 # ------------------------------------------------------------------- analytics
 
 

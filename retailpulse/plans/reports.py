@@ -28,6 +28,8 @@ from retailpulse.sources.ledger import Ledger
 class SalesFacts:
     """Hour grids of the sales reports, built from one set of legs.
 
+    A grid with a column ``as_of`` holds the figures as known at that instant,
+    and each run reads those of its own.
     ``grid``, if given, holds both grids (at most 25 rows per day); jobs that
     answer several reports compute it once.
     """
@@ -108,6 +110,11 @@ INTRADAY_COLUMNS = [
 ]
 
 
+def known_at(grid: DataFrame) -> list[str]:
+    """The column that says when a grid's figures were known, if it has one."""
+    return [c for c in grid.columns if c == "as_of"]
+
+
 def both_days(runs: DataFrame, grid: DataFrame, grid_hour: Column, columns: list[str]) -> DataFrame:
     """Grid figures of each run's report day and prior day, joined to the grid once.
 
@@ -116,8 +123,10 @@ def both_days(runs: DataFrame, grid: DataFrame, grid_hour: Column, columns: list
     ``<col>`` (report day) and ``prior_<col>``.  Reading the grid once keeps
     the ledger scan under it to a single pass.
     """
+    instant = known_at(grid)
     keys = runs.select(
         "run_id",
+        *instant,
         grid_hour.alias("_grid_hour"),
         F.explode(
             F.array(
@@ -125,9 +134,9 @@ def both_days(runs: DataFrame, grid: DataFrame, grid_hour: Column, columns: list
                 F.struct(F.lit(False).alias("_current"), F.col("prior_day").alias("day")),
             )
         ).alias("_k"),
-    ).select("run_id", "_grid_hour", "_k.*")
-    g = grid.select("day", F.col("hour").alias("_grid_hour"), *columns)
-    joined = keys.join(g, ["day", "_grid_hour"], "left")
+    ).select("run_id", *instant, "_grid_hour", "_k.*")
+    g = grid.select("day", *instant, F.col("hour").alias("_grid_hour"), *columns)
+    joined = keys.join(g, ["day", "_grid_hour", *instant], "left")
     aggs = []
     for c in columns:
         aggs.append(F.max(F.when(F.col("_current"), F.col(c))).alias(c))
@@ -229,7 +238,7 @@ TYPE_NAMES = [name for name, _ in rules.TYPE_COLUMNS]
 
 def type_figures(grid: DataFrame, prefix: str) -> DataFrame:
     """Grid rows as rounded type figures; every figure null where no rows counted."""
-    cols = [F.col("day"), F.col("hour")]
+    cols = [F.col("day"), F.col("hour"), *known_at(grid)]
     for b in TYPE_BUCKETS:
         net = net_from_gross(F.col(f"{b}_std"), F.col(f"{b}_red"))
         cols.append(F.when(F.col("rows") > 0, net).cast(RESULT_MONEY).alias(f"{prefix}{b}"))
@@ -295,7 +304,7 @@ def daily_close(
 
 @dataclass
 class CashFacts:
-    """Hour grid (day, hour -1..23) of the eleven cash buckets."""
+    """Hour grid (day, hour -1..23) of the eleven cash buckets, perhaps per instant at which it was known."""
 
     grid: DataFrame
 
@@ -324,7 +333,7 @@ def cash_report_figures(frame: DataFrame, facts: CashFacts, day_col: str, grid_h
     """Rows of ``frame`` with the eleven cash buckets of their day at a grid hour, and the total."""
     frame = frame.withColumn("_grid_hour", grid_hour)
     grid = facts.grid.withColumnsRenamed({"day": day_col, "hour": "_grid_hour"})
-    r = frame.join(grid, [day_col, "_grid_hour"], "left")
+    r = frame.join(grid, [day_col, "_grid_hour", *known_at(grid)], "left")
     buckets = {b: F.coalesce(F.col(b), zero_money()).cast(RESULT_MONEY) for b in rules.CASH_BUCKETS}
     total = sum(buckets.values(), F.lit(0)).cast(RESULT_MONEY)
     return r.withColumns(buckets).withColumn("total", total)
