@@ -25,7 +25,8 @@ from retailpulse.plans.scoped_close import CloseTask
 from retailpulse.session import checkpoint_dir, table_path
 from retailpulse.sources import ingest
 from retailpulse.sources import ledger as ledger_src
-from retailpulse.sources.sinks import month_of, overwrite_partitions, read_upserted, upsert_table
+from retailpulse.sources.sinks import month_of, overwrite_partitions
+from retailpulse.sources.upserts import read_upserted, upsert_table
 from retailpulse.streaming import ledger_streams, message_streams
 from retailpulse.streaming.common import StreamState, extract_sources
 

@@ -3,7 +3,7 @@
 Jobs that write tables (report results, outboxes, registries, stream state)
 put them below one output root.  On a cluster that root must be a shared
 folder, so it is taken from the session: ``spark.retailpulse.outputDir`` if
-set, else ``retailpulse/by_month`` below ``spark.checkpoint.dir``.  Only a
+set, else ``retailpulse/by_batch`` below ``spark.checkpoint.dir``.  Only a
 local-mode session with neither setting gets a fresh temporary folder.
 """
 
@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.retailpulse.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
-# Tables written by month; a change of their layout takes a new folder, so no
+# Tables written batch by batch; a change of their layout takes a new folder, so no
 # job meets files it cannot merge with.
-TABLES_FOLDER = "retailpulse/by_month"
+TABLES_FOLDER = "retailpulse/by_batch"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "retailpulse") -> SparkSession:

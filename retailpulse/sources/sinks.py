@@ -1,10 +1,10 @@
 """Writing result tables.
 
-Result tables are Parquet folders partitioned by a business period.  Writes
-use dynamic partition overwrite: new files replace old ones when the job
-commits, partitions without new rows are never touched, and a re-run never
-appends twice.  Spark sizes the writers from the data (a rebalance before the
-write), so a large partition gets many files and a small one gets one.
+Tables that a job computes whole per partition use dynamic partition overwrite:
+partitions without new rows are never touched, and a re-run never appends
+twice.  Spark sizes the writers from the data (a rebalance before the write), so a
+large partition gets many files and a small one gets one.  Tables that keep
+the rows of earlier runs are in :mod:`retailpulse.sources.upserts`.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailpulse.session import checkpoint_dir
-
-#: Partition column of the tables that :func:`upsert_table` writes.
+#: Partition column of the tables that are stored batch by batch.
 PERIOD = "period"
 #: Conditions that Spark reports for a folder nothing was written to.
 NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
@@ -55,30 +53,3 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 def month_of(day: Column) -> Column:
     """The period of a day or timestamp: its month, or ``none``."""
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
-
-
-def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], period: Column) -> DataFrame:
-    """Replace the rows of ``path`` whose keys appear in ``df``, keep the rest, add the new.
-
-    ``period`` says which partition a row belongs to.  It must follow from the
-    keys, so that a row and its replacement share a partition; only partitions
-    with new rows are read and rewritten.  ``df`` is checkpointed in the shared
-    folder and so computed once, for the write and for the caller, who gets it
-    back.
-    """
-    checkpoint_dir(spark)
-    new = df.withColumn(PERIOD, period.cast("string")).checkpoint()
-    merged = new
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        touched = existing.withColumn(PERIOD, F.col(PERIOD).cast("string")).join(
-            new.select(PERIOD).distinct(), PERIOD, "left_semi")
-        merged = new.unionByName(touched.select(new.columns).join(new.select(*keys), keys, "left_anti").select(new.columns))
-    overwrite_partitions(merged, path, [PERIOD])
-    return new.drop(PERIOD)
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table written by :func:`upsert_table`, without its partition column."""
-    df = read_if_exists(spark, path)
-    return None if df is None else df.drop(PERIOD)

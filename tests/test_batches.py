@@ -13,7 +13,7 @@ from retailpulse.plans import jobs, reports
 from retailpulse.session import OUTPUT_DIR_CONF
 from retailpulse.sources import ingest, schemas
 from retailpulse.sources.ledger import read_ledger, read_table
-from retailpulse.sources.sinks import read_upserted
+from retailpulse.sources.upserts import read_upserted
 
 
 @pytest.fixture()

@@ -173,7 +173,7 @@ def test_outbox_body_round_trip(spark):
 def test_registry_job_keeps_newer_definitions(spark, tmp_path):
     from retailpulse.plans import jobs
     from retailpulse.session import OUTPUT_DIR_CONF
-    from retailpulse.sources.sinks import read_upserted
+    from retailpulse.sources.upserts import read_upserted
 
     previous = spark.conf.get(OUTPUT_DIR_CONF, None)
     spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path / "out"))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from retailpulse.sources.sinks import month_of, overwrite_partitions, read_if_exists, read_upserted, upsert_table
+from retailpulse.sources.sinks import month_of, overwrite_partitions, read_if_exists
+from retailpulse.sources.upserts import read_upserted, upsert_table
 
 SCHEMA = "run_id string, day date, value int"
 
@@ -38,7 +39,7 @@ def test_partition_overwrite_replaces_only_written_days(spark):
     assert rows == [("a", 1), ("c", 3)]
 
 
-def test_upsert_leaves_other_months_alone(spark, tmp_path):
+def test_upsert_leaves_earlier_files_alone(spark, tmp_path):
     from datetime import date
 
     path = str(tmp_path / "results")
@@ -48,7 +49,7 @@ def test_upsert_leaves_other_months_alone(spark, tmp_path):
     got = upsert_table(spark, spark.createDataFrame([("x", date(2014, 2, 9), 9)], SCHEMA), path, ["run_id"], month_of(F.col("day")))
     assert [r.run_id for r in got.collect()] == ["x"]
     now = {p: p.stat().st_mtime_ns for p in (tmp_path / "results").rglob("*.parquet")}
-    assert len(files.items() & now.items()) == 2
+    assert files.items() <= now.items() and len(now) == len(files) + 1  # no earlier file is touched
     assert {r.run_id for r in read_upserted(spark, path).collect()} == {"r1", "r2", "r3", "x"}
 
 
