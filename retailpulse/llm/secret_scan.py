@@ -45,7 +45,9 @@ NAME = re.compile(r"""([\w$.-]+)["'\])}]*[ \t]*\Z""")
 TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""")
 PLUS = re.compile(r"[ \t]*\+")
 #: What may stand between a name's colon and its equals sign: ``str``, ``Optional[str]``, ``string | null``, ``&'static str``.
-_TYPE = r"""[&*]*(?:'\w++[ \t]+)?([\w$.]++)((?:<[^\n="]{0,80}>|\[[^\n="]{0,80}\])*[?!]?)"""
+#: Brackets may hold others one level deep; each is read in one way only, however many follow each other.
+_TYPE = (r"""[&*]*+(?:'\w++[ \t]++)?([\w$.]++)"""
+         r"""((?:<(?:[^<>\n="]|<[^<>\n="]*+>)*+>|\[(?:[^\[\]\n="]|\[[^\[\]\n="]*+\])*+\])*+[?!]?)""")
 ANNOTATION = re.compile(rf"[ \t]*{_TYPE}((?:[ \t]*\|[ \t]*{_TYPE})*)[ \t]*(?==(?![=>~])[ \t]*\S)")
 #: Types of text.  Any other single word before an equals sign may be a name, as in ``Note: key = "literal"``.
 TEXT_TYPES = {"str", "string", "bytes", "text", "char", "charsequence", "any", "object", "unknown"}
@@ -87,10 +89,16 @@ def literal_score(value: str, quoted: bool) -> float:
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
-    """Places of literals that reach a sensitive name, in order."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    scores: dict[tuple[int, int], float] = {}
-    upto = 0
+    """Places of literals that reach a sensitive name, in order.
+
+    An assignment keeps its own literals and the assignments of the constants it
+    names.  Each passes its name's score back to those, the last one first, so
+    a text takes time in proportion to its length.
+    """
+    constants: dict[str, int] = {}  # the last assignment to each name
+    assigned: list[tuple[list[tuple[int, int]], list[int]]] = []
+    scores: list[float] = []
+    upto, run = 0, (0, 0)
     declared, equals = "", -1  # a name with a type, and the place of its equals sign
     for operator in OPERATOR.finditer(text):
         if operator.start() < upto:
@@ -104,25 +112,38 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
             continue
         if not names:
             continue
-        at, literals = operator.end(), []
-        while term := TERM.match(text, at):
-            group = term.lastindex
-            if group == 3 and term[3] in constants:
-                literals += constants[term[3]]
-            elif term[group]:
-                literals.append(term.span(group))
-            at = term.end()
-            if group != 3:
+        at, literals, earlier = operator.end(), [], []
+        while True:
+            if run[0] <= at < run[1]:  # inside a run without quotes, whose end is known
+                start, end, quoted = at, run[1], False
+            elif term := TERM.match(text, at):
+                (start, end), quoted = term.span(term.lastindex), term.lastindex != 3
+                at = term.end()
+            else:
+                break
+            if not quoted and end - start <= NAME_WINDOW and text[start:end] in constants:
+                earlier.append(constants[text[start:end]])
+            elif end > start:
+                literals.append((start, end))
+            if quoted:
                 upto = at
+            else:
+                at, run = end, (min(start, run[0]) if end == run[1] else start, end)
             if not (plus := PLUS.match(text, at)):
                 break
             at = plus.end()
-        constants.update(dict.fromkeys(names, literals))
-        if score := max(map(name_score, names)):
-            for span in literals:
-                scores[span] = max(scores.get(span, 0.0), score)
-    return sorted((a, b) for (a, b), score in scores.items()
-                  if score * literal_score(text[a:b], text[a - 1] in "\"'") >= THRESHOLD)
+        constants.update(dict.fromkeys(names, len(assigned)))
+        assigned.append((literals, earlier))
+        scores.append(max(map(name_score, names)))
+    found = []
+    for number in reversed(range(len(assigned))):
+        (literals, earlier), score = assigned[number], scores[number]
+        for k in earlier:
+            scores[k] = max(scores[k], score)
+        if score:
+            found += [(a, b) for a, b in literals
+                      if score * literal_score(text[a:b], text[a - 1] in "\"'") >= THRESHOLD]
+    return sorted(set(found))
 
 
 def scan(text: str) -> list[tuple[str, int, int, int, int]]:
