@@ -31,7 +31,7 @@ from retailpulse.llm.batches import with_text_columns
 COPY_SHARE = 0.8
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?][^>]*>""",
     re.S)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "xmp"}
@@ -75,10 +75,14 @@ def surrounds_article(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     for found in NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").split():
+            if in_article:  # where ``ad-hoc`` or ``social-history`` name the text itself
+                if name.lower() in SURROUNDS:
+                    return True
+                continue
             parts = {p.lower() for p in NAME_PARTS.findall(name)}
             if parts & SURROUNDS and not parts & LAYOUT:
                 return True
-            if parts == {"header"} and not in_article:
+            if parts == {"header"}:
                 return True
     return False
 
@@ -100,17 +104,20 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
             lines.append((2 if article else 1 if main else 0, text))
         parts.clear()
 
-    while tag := TAG.search(html, at):
+    last = html.rfind(">") + 1  # no tag ends behind it
+    while tag := TAG.search(html, at, last):
         if not skipped:
             parts.append(html[at : tag.start()])
         at = tag.end()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(html)
         name = (tag[2] or tag[5] or "").lower()
         if not name:
             continue
         closing = bool(tag[1] or tag[4])
         attributes = tag[3] or tag[6] or ""
         if name in RAW:
-            if not closing and not attributes.endswith("/"):
+            if not closing and not (name == "svg" and attributes.endswith("/")):
                 end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
@@ -140,7 +147,7 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
         elif name == "main":
             main += 1
     if not skipped:
-        parts.append(html[at:])
+        parts.append(html[at:].partition("<!--")[0])
     close_block()
     best = max((level for level, _ in lines), default=0)
     return [text for level, text in lines if level == best], best == 2
