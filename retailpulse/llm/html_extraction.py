@@ -61,6 +61,8 @@ SURROUNDS = {
     "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "teaser", "teasers", "toolbar", "topbar", "widget",
 }
+#: Elements that hold text rather than other blocks.
+TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "blockquote", "pre", "span", "a", "em", "strong", "b", "i"}
 #: With one of these, a name describes the layout around the text.
 LAYOUT = {"has", "no", "with", "without", "wrapper", "container", "layout"}
 
@@ -75,7 +77,7 @@ def surrounds_article(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     for found in NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").split():
-            if in_article:  # where ``ad-hoc`` or ``social-history`` name the text itself
+            if in_article and tag in TEXT:  # where ``ad-hoc`` or ``social-history`` name the text itself
                 if name.lower() in SURROUNDS:
                     return True
                 continue
