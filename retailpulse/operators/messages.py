@@ -37,19 +37,39 @@ def _is_type(value: Column, kind: str) -> Column:
     return schema == "STRING"
 
 
+#: What is not a string, list, object, truth value or null, is a number.
+OTHER_KINDS = r"^(STRING|ARRAY|OBJECT|BOOLEAN|VOID)"
+NUMBER = r"-?[0-9][0-9.eE+-]*"
+
+
+def _with_quoted_numbers(body: Column) -> Column:
+    """A JSON text with quotes around its numbers, so that a parser returns them as written.
+
+    Escapes stand only in strings and are dropped; every second part between quotes is a string.
+    """
+    parts = F.split(F.regexp_replace(body, r"\\.", ""), '"', -1)
+    return F.array_join(F.transform(
+        parts, lambda part, k: F.when(k % 2 == 0, F.regexp_replace(part, NUMBER, '"$0"')).otherwise(part)), '"')
+
+
 def _string_array(value: Column, body: Column, name: str) -> Column:
     """A JSON array as strings: strings kept exactly, other items as their JSON text.
 
-    Numbers are read from the body's text, which keeps ``1.0`` and integers of
-    any length as they are written.
+    Numbers are read from the body's text, which keeps ``1.50``, ``1e3`` and
+    integers of any length as they are written.  Only lists that hold
+    more than strings need it.
     """
     items = F.try_variant_get(value, "$", "array<variant>")
-    texts = F.from_json(body, f"{name} array<string>")[name]
-    return F.transform(
-        items,
-        lambda x, k: F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string")).otherwise(
-            F.coalesce(F.get(texts, k), F.to_json(x))),
-    )
+    texts, numbers = (F.from_json(text, f"{name} array<string>")[name] for text in (body, _with_quoted_numbers(body)))
+
+    def item_text(x: Column, k: Column) -> Column:
+        kind = F.schema_of_variant(x)
+        number = F.when(~kind.rlike(OTHER_KINDS), F.get(numbers, k))
+        return F.when(kind == "STRING", F.variant_get(x, "$", "string")).otherwise(
+            F.coalesce(number, F.get(texts, k), F.to_json(x)))
+
+    mixed = F.exists(items, lambda x: F.schema_of_variant(x) != "STRING")
+    return F.when(mixed, F.transform(items, item_text)).otherwise(F.try_variant_get(value, "$", "array<string>"))
 
 
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:

@@ -209,3 +209,13 @@ def test_bodies_are_one_object_with_unique_top_level_keys(spark):
     assert [got[k].reason for k in range(len(bodies))] == [
         None, "malformed", "malformed", "malformed", None, "malformed", "malformed", "malformed"]
     assert got[0].phones == got[4].phones == ["1.0", "12345678901234567890123", " 2 ", "true"]
+
+
+def test_number_items_come_back_as_written(spark):
+    # A request invented for the test; its message and one phone hold numbers, quotes and brackets inside strings.
+    body = (r'{"msg": "a \"5.0\", [7.10]", "phones": [1.50, 1e3, -0.0, 123456789012345678901234567890, "2.50 \\", "say \"3.0\", 4", '
+            r'true, null, [1], {"a": "b"}], "mails": ["x@example.com", 1.0, 2E-5]}')
+    row = M.validate_requests(spark.createDataFrame([(1, None, body)], schemas.RAW_MESSAGES)).first()
+    assert row.phones == ["1.50", "1e3", "-0.0", "123456789012345678901234567890", "2.50 \\", 'say "3.0", 4', "true", "null",
+                          "[1]", '{"a":"b"}']
+    assert row.mails == ["x@example.com", "1.0", "2E-5"]
