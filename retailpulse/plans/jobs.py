@@ -518,8 +518,9 @@ def report_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
 PARAMETERIZED_VALUES = [
     ("day", "to_date(as_of)"),
     ("cutoff_hour", "hour(as_of)"),
-    ("prior_day", "date_sub(day, 364)"),
+    ("prior_day", "date_sub(day, :days_back)"),
 ]
+PARAMETERIZED_ARGS = {"days_back": 364}
 PARAMETERIZED_QUERY = """
 WITH run_days AS (
   SELECT run_id, day AS sale_date, cutoff_hour, 'current' AS role FROM {runs}
@@ -544,7 +545,8 @@ GROUP BY d.run_id, s.store_id
 def parameterized_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The example caller query with chained per-run values."""
     runs = run_plans.distinct_runs(_table(spark, base_dir, "report_runs"), "intraday")
-    return history.parameterized_report(spark, _ledger(spark, base_dir), runs, PARAMETERIZED_QUERY, PARAMETERIZED_VALUES)
+    return history.parameterized_report(spark, _ledger(spark, base_dir), runs, PARAMETERIZED_QUERY, PARAMETERIZED_VALUES,
+                                        args=PARAMETERIZED_ARGS)
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
