@@ -1,10 +1,10 @@
 """Reading the ledger from the operational relational database.
 
-Each table is read in parallel ranges of its numeric key: Spark opens
-``num_partitions`` connections, each selecting one slice of
-``[lower, upper]``, and pushes filters and column pruning into the queries.
-The bounds are read from the database with one aggregate query first, so
-the ranges cover every row whatever the key distribution.
+Each table is read in parallel ranges of its numeric key, one connection each, and
+Spark pushes filters and column pruning into the queries.  Ranges of equal
+width would leave most rows in a few of them where ids cluster.  So the keys are
+read first, alone and in ranges of equal width, and their quantiles become the
+limits of ranges with about equally many rows.
 """
 
 from __future__ import annotations
@@ -32,6 +32,21 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def key_ranges(keys: DataFrame, key: str, parts: int) -> list[str]:
+    """Conditions that split a table into at most ``parts`` ranges of its key with about equally many rows.
+
+    Each row meets exactly one condition, also one without a key or one that was
+    added after the keys were read.  A key is never split.
+    """
+    shares = [k / parts for k in range(1, parts)]
+    found = keys.agg(F.percentile_approx(key, shares, 100 * parts)).first()[0] if shares else None
+    limits = sorted(set(found or []))
+    if not limits:
+        return ["1 = 1"]
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(limits, limits[1:])]
+    return [f"{key} <= {limits[0]} OR {key} IS NULL", *inner, f"{key} > {limits[-1]}"]
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -51,13 +66,7 @@ def read_jdbc_table(
     lo, hi = bounds[0], bounds[1]
     if lo is None:
         return _conform(spark.read.jdbc(url, source, properties=props), table)
-    df = spark.read.jdbc(
-        url,
-        source,
-        column=key,
-        lowerBound=int(lo),
-        upperBound=int(hi) + 1,
-        numPartitions=num_partitions,
-        properties=props,
-    )
-    return _conform(df, table)
+    keys = spark.read.jdbc(url, f"(SELECT {key} FROM {source}) row_keys", column=key, lowerBound=int(lo),
+                           upperBound=int(hi) + 1, numPartitions=num_partitions, properties=props)
+    ranges = key_ranges(keys, key, num_partitions)
+    return _conform(spark.read.jdbc(url, source, predicates=ranges, properties=props), table)
