@@ -18,7 +18,7 @@ from retailpulse import rules
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import messages as msg_ops
 from retailpulse.operators import sales as sales_ops
-from retailpulse.plans import analytics, audits, dispatch, history, models, replay, reports, schedule
+from retailpulse.plans import analytics, arrears, audits, dispatch, history, models, replay, reports, schedule
 from retailpulse.plans import runs as run_plans
 from retailpulse.plans import scoped_close as scoped
 from retailpulse.plans.scoped_close import CloseTask
@@ -356,6 +356,13 @@ def task_schedule(spark: SparkSession, base_dir: str, first: date = date(2014, 1
     return schedule.task_schedule(_table(spark, base_dir, "raw_tasks"), first, last)
 
 
+def schedule_adherence(spark: SparkSession, base_dir: str, first: date = date(2014, 1, 1),
+                       last: date = date(2014, 12, 31)) -> DataFrame:
+    """Which due runs took place, how late, and which were missed."""
+    return schedule.schedule_adherence(task_schedule(spark, base_dir, first, last),
+                                       _table(spark, base_dir, "report_runs"))
+
+
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's message addressed to its task's recipients."""
     return _addressed(spark, base_dir).drop("report_day")
@@ -458,6 +465,12 @@ def account_payment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.account_payment_summary(_ledger(spark, base_dir))
 
 
+def credit_arrears(spark: SparkSession, base_dir: str, first: date = date(2013, 1, 1),
+                   last: date = date(2014, 12, 31)) -> DataFrame:
+    """Outstanding and overdue credit per store at every month end."""
+    return arrears.credit_arrears(_ledger(spark, base_dir), first, last)
+
+
 def cancellation_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate days from sale to cancellation, per cause."""
     return analytics.cancellation_lag_quantiles(_ledger(spark, base_dir))

@@ -72,3 +72,34 @@ def task_schedule(raw_tasks: DataFrame, first: date, last: date) -> DataFrame:
     return minutes.withColumn("due_at", due).where(
         (F.col("received_at") <= F.col("due_at")) & (F.col("until").isNull() | (F.col("due_at") < F.col("until")))
     ).select("task_name", "due_at", "request_id")
+
+
+def schedule_adherence(due: DataFrame, report_runs: DataFrame) -> DataFrame:
+    """Each due run with the first run that answered it, and how late that was.
+
+    ``due`` holds ``task_name`` and ``due_at``.  A run answers the latest due
+    time of its task that is not after it; a due time that no run answers was
+    missed and has nulls.  Times are matched within each task and day.  What a
+    day's first runs need of earlier days is carried over from one row per task
+    and day, so no task's whole history meets in one place.
+    """
+    runs = report_runs.select("task_name", "run_id", "as_of").distinct()
+    events = due.select("task_name", F.col("due_at").alias("at"), "due_at", F.lit(None).cast("string").alias("run_id")
+                        ).unionByName(runs.select("task_name", F.col("as_of").alias("at"), "run_id"),
+                                      allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    earlier_days = Window.partitionBy("task_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("task_name", "day").agg(F.max("due_at").alias("latest")).select(
+        "task_name", "day", F.last("latest", ignorenulls=True).over(earlier_days).alias("carried"))
+    same_day = Window.partitionBy("task_name", "day").orderBy("at", F.col("due_at").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    answered = events.withColumn("own", F.last("due_at", ignorenulls=True).over(same_day)).join(
+        carried, ["task_name", "day"]).withColumn("due_at", F.coalesce("own", "carried")).where("due_at is not null")
+    first = F.min(F.when(F.col("run_id").isNotNull(), F.struct(F.col("at").alias("as_of"), "run_id")))
+    found = answered.groupBy("task_name", "due_at").agg(first.alias("run"))
+
+    def second_of_day(at: Column) -> Column:
+        return F.hour(at) * 3600 + F.minute(at) * 60 + F.floor(F.second(at))
+
+    as_of = F.col("run.as_of")
+    delay = F.datediff(as_of, "due_at").cast("long") * 86400 + second_of_day(as_of) - second_of_day(F.col("due_at"))
+    return found.select("task_name", "due_at", "run.run_id", "run.as_of", delay.alias("delay_s"))
