@@ -18,7 +18,7 @@ from retailpulse import rules
 from retailpulse.operators import cash as cash_ops
 from retailpulse.operators import messages as msg_ops
 from retailpulse.operators import sales as sales_ops
-from retailpulse.plans import analytics, arrears, audits, dispatch, history, models, replay, reports, schedule
+from retailpulse.plans import analytics, arrears, audits, dispatch, history, models, registered, replay, reports, schedule
 from retailpulse.plans import runs as run_plans
 from retailpulse.plans import scoped_close as scoped
 from retailpulse.plans.scoped_close import CloseTask
@@ -363,6 +363,18 @@ def schedule_adherence(spark: SparkSession, base_dir: str, first: date = date(20
                                        _table(spark, base_dir, "report_runs"))
 
 
+def registered_sql_reports(spark: SparkSession, base_dir: str, day: date = SCAN_EXAMPLE_DATES[0]) -> DataFrame:
+    """The results of every registered task's own SQL for a day.
+
+    The queries run in a session of their own, so the caller's views stay as they are.
+    """
+    checkpoint_dir(spark)
+    own = spark.newSession()
+    names = ("sale_tickets", "stores", "cancellations", "credits", "payments")
+    definitions = msg_ops.latest_task_definitions(_table(spark, base_dir, "raw_tasks"))
+    return registered.registered_sql_reports(own, {n: _table(own, base_dir, n) for n in names}, definitions, day)
+
+
 def address_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's message addressed to its task's recipients."""
     return _addressed(spark, base_dir).drop("report_day")
