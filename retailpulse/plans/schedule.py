@@ -81,7 +81,9 @@ def schedule_adherence(due: DataFrame, report_runs: DataFrame) -> DataFrame:
     time of its task that is not after it; a due time that no run answers was
     missed and has nulls.  Times are matched within each task and day.  What a
     day's first runs need of earlier days is carried over from one row per task
-    and day, so no task's whole history meets in one place.
+    and day, so no task's whole history meets in one place.  These rows are
+    merged, not broadcast: a few cron texts give many of them, which Spark
+    cannot foresee from the size of the task table.
     """
     runs = report_runs.select("task_name", "run_id", "as_of").distinct()
     events = due.select("task_name", F.col("due_at").alias("at"), "due_at", F.lit(None).cast("string").alias("run_id")
@@ -93,7 +95,7 @@ def schedule_adherence(due: DataFrame, report_runs: DataFrame) -> DataFrame:
     same_day = Window.partitionBy("task_name", "day").orderBy("at", F.col("due_at").isNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     answered = events.withColumn("own", F.last("due_at", ignorenulls=True).over(same_day)).join(
-        carried, ["task_name", "day"]).withColumn("due_at", F.coalesce("own", "carried")).where("due_at is not null")
+        carried.hint("merge"), ["task_name", "day"]).withColumn("due_at", F.coalesce("own", "carried")).where("due_at is not null")
     first = F.min(F.when(F.col("run_id").isNotNull(), F.struct(F.col("at").alias("as_of"), "run_id")))
     found = answered.groupBy("task_name", "due_at").agg(first.alias("run"))
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailpulse.plans import jobs
 from retailpulse.plans.schedule import schedule_adherence
@@ -35,6 +36,15 @@ def test_days_without_due_times_and_ties(spark):
     assert len(got) == len(due) and {tuple(r) for r in got} == expected(due, runs)
 
 
+def test_many_due_times_from_one_row_are_not_broadcast(spark):
+    hours = F.explode(F.expr("sequence(timestamp_ntz'2014-01-01 00:30:00', timestamp_ntz'2014-12-31 23:30:00', interval 1 hour)"))
+    due = spark.range(1).select(F.lit("a").alias("task_name"), hours.alias("due_at"))
+    runs = spark.range(1).selectExpr("'r' run_id", "'a' task_name", "timestamp_ntz'2014-06-01 12:31:00' as_of")
+    found = schedule_adherence(due, runs)
+    assert found.where("delay_s = 60").count() == 1 and found.count() == 365 * 24
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_year_of_runs(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
