@@ -8,14 +8,18 @@ The report day is bound as a typed value.
 from __future__ import annotations
 
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RESULT = "task_name string, failed boolean, cells array<string>"
+from retailpulse.session import checkpoint_dir
+
+#: Queries that run side by side.
+AT_ONCE = 4
 #: Stands for a line break in texts that pass through the queue.
 LINE_BREAK = "#13"
 #: Quoted text, the end of a statement, or the report day.
@@ -43,29 +47,35 @@ def registered_sql_reports(spark: SparkSession, tables: dict[str, DataFrame], de
 
     ``tables`` are the views that queries may read.  A task without a query, or
     with one that fails or is no query, gives one row marked as failed, and the
-    others go on.  Queries that several tasks share run once.  Only the
-    definitions, a row per task, reach the driver; results are checkpointed.
+    others go on.  Queries that several tasks share run once, and a join hands
+    their rows to these tasks.  Only the distinct SQL texts reach the driver;
+    results are stored in a new folder below the checkpoint folder.
     """
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    results: dict[str, DataFrame | None] = {}
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/registered-{uuid.uuid4().hex}"
 
-    def run(statement: str) -> DataFrame | None:
-        if statement not in results:
-            try:
-                found = spark.sql(f"SELECT * FROM (\n{statement}\n)", args={"day": day})
-                names = [f"_{k}" for k in range(len(found.columns))]
-                cells = F.array(*[F.col(n).cast("string") for n in names])
-                results[statement] = found.toDF(*names).select(cells.alias("cells")).checkpoint()
-            except PySparkException:
-                results[statement] = None
-        return results[statement]
+    def run(statement: str, number: int) -> bool:
+        try:
+            found = spark.sql(f"SELECT * FROM (\n{statement}\n)", args={"day": day})
+            names = [f"_{k}" for k in range(len(found.columns))]
+            cells = F.array(*[F.col(n).cast("string") for n in names])
+            found.toDF(*names).select(cells.alias("cells")).write.parquet(f"{folder}/statement={number}")
+        except PySparkException:
+            return False
+        return True
 
-    parts = [spark.createDataFrame([], RESULT)]
-    for task in definitions.select("task_name", "sql").orderBy("task_name").collect():
-        found = [run(s) for s in split_statements(task["sql"] or "")]
-        if found and all(f is not None for f in found):
-            parts.append(found[-1].select(F.lit(task["task_name"]).alias("task_name"), F.lit(False).alias("failed"), "cells"))
-        else:
-            parts.append(spark.createDataFrame([(task["task_name"], True, None)], RESULT))
-    return reduce(DataFrame.union, parts)
+    definitions = definitions.select("task_name", "sql").checkpoint()
+    texts = {r["sql"]: split_statements(r["sql"] or "") for r in definitions.select("sql").distinct().collect()}
+    numbers = {s: k for k, s in enumerate(dict.fromkeys(s for found in texts.values() for s in found))}
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        done = dict(zip(numbers, pool.map(run, numbers, numbers.values())))
+    last = [(text, numbers[found[-1]]) for text, found in texts.items() if found and all(done[s] for s in found)]
+    tasks = definitions.join(
+        spark.createDataFrame(last, "sql string, statement int"), "sql", "left").drop("sql")
+    failed = tasks.where("statement is null").select("task_name", F.lit(True).alias("failed"),
+                                                     F.lit(None).cast("array<string>").alias("cells"))
+    if not last:
+        return failed
+    results = spark.read.schema("cells array<string>, statement int").parquet(folder)
+    return tasks.join(results, "statement").select("task_name", F.lit(False).alias("failed"), "cells").union(failed)

@@ -28,6 +28,18 @@ def test_failing_tasks_leave_the_others_alone(spark):
     assert sorted(got, key=str) == sorted(rows, key=str)
 
 
+def test_tasks_that_share_a_query_do_not_grow_the_plan(spark):
+    def report(count):
+        tasks = spark.range(count).selectExpr("concat('task', id) task_name", "'select n from t;' sql")
+        own = spark.newSession()
+        return registered_sql_reports(own, {"t": own.range(2).toDF("n")}, tasks, date(2014, 6, 11))
+
+    few, many = report(2), report(60)
+    assert many.count() == 120 and many.where("failed").count() == 0
+    lines = [len(d._jdf.queryExecution().analyzed().toString().splitlines()) for d in (few, many)]
+    assert lines[0] == lines[1]
+
+
 def test_registered_tasks_of_the_tables(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     got = jobs.registered_sql_reports(spark, path).collect()
