@@ -10,7 +10,8 @@ over the whole vocabulary.
 
 Training is noise-contrastive estimation, spread over Spark tasks: in each
 round every task continues from the same parameters on its own chunks, and the
-results are averaged.  The vocabulary and the training steps grow with the corpus.
+results are averaged.  The rounds share out the tokens of each chunk, so the model
+learns from every training token.  The vocabulary grows with the corpus.
 
 Words are numbered per chunk of documents, so the corpus travels as integers.
 A chunk asks for the corpus counts of its distinct words once, through a
@@ -45,12 +46,12 @@ MOST_WORDS = 1 << 15
 END_WORD = b"\n"
 
 DIMENSIONS = 16
-NOISE = 5
-BATCH = 4096
+#: Noise rows that a batch shares, for the group and within each group.
+NOISE = 12
+BATCH = 1 << 14
 ROUNDS = 3
-#: Each round takes this many steps, and further ones for one in so many training tokens.
+#: Each round takes at least this many steps; a small corpus is gone through repeatedly.
 STEPS = 100
-TOKENS_PER_EXAMPLE = 48
 RATE = 0.1
 #: Chunk partitions that one training task reads, and trained models that are averaged at once.
 PARTITIONS_PER_TRAINER = 4
@@ -153,6 +154,14 @@ def words_before(units: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return two, one
 
 
+def summed(rows: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the changes of each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[starts], np.add.reduceat(changes[order], starts, axis=0)
+
+
 class LogBilinearModel:
     """Vectors of units and groups, and position scales, fitted from the frequencies of all units.
 
@@ -199,32 +208,48 @@ class LogBilinearModel:
         drawn = self.upto[low][:, None] + rng.random((len(low), NOISE)) * (self.upto[high] - self.upto[low])[:, None]
         return np.clip(np.searchsorted(self.upto, drawn, side="right") - 1, low[:, None], high[:, None] - 1)
 
-    def fit(self, units: np.ndarray, sizes: np.ndarray, steps: int, rng: np.random.Generator) -> LogBilinearModel:
-        """Noise-contrastive steps on tokens drawn from all texts, for the group and for the unit within it."""
+    def _contrast(self, expected: np.ndarray, own: np.ndarray, noise: np.ndarray, pull: np.ndarray) -> list[np.ndarray]:
+        """Tell each context's own row from the noise rows; returns the changes of both, and adds the contexts' to ``pull``."""
+        vectors, others, drawn = self.target[own], self.target[noise], np.float32(np.log(len(noise)))
+        hit = np.einsum("ij,ij->i", expected, vectors) - (self.log_noise[own] + drawn)
+        miss = (self.log_noise[noise] + drawn) - expected @ others.T
+        # Below the bound exp() stays finite.
+        hit = 1 / (1 + np.exp(np.minimum(hit, 30)))[:, None]
+        miss = -1 / (1 + np.exp(np.minimum(miss, 30)))
+        pull += hit * vectors[:, :-1] + miss @ others[:, :-1]
+        return [hit * expected, miss.T @ expected]
+
+    def fit(self, units: np.ndarray, sizes: np.ndarray, steps: int, rng: np.random.Generator,
+            order: np.ndarray | None = None) -> LogBilinearModel:
+        """Noise-contrastive steps for the group and for the unit within it, ``steps`` or more.
+
+        They go through the tokens at the places ``order``, by default all in random order, at least once.
+        """
+        order = rng.permutation(len(units)) if order is None else order
+        steps = max(steps, -(-len(order) // BATCH))
         two, one = words_before(units, sizes)
         n = len(self.context)
-        for _ in range(steps):
-            at = rng.integers(0, len(units), BATCH)
+        for at in np.array_split(np.resize(order, max(len(order), steps * BATCH)), steps):
+            at = at[np.argsort(self.group[units[at]].astype(np.int16), kind="stable")]
             word, near, far = units[at], one[at], two[at]
-            group = self.group[word]
-            whole = np.zeros(BATCH, np.int64)
-            rows = np.concatenate([
-                n + group[:, None], n + self.group[self._noise(rng, whole, whole + n)],
-                word[:, None], self._noise(rng, self.edges[group], self.edges[group + 1])], axis=1)
-            expected, vectors = self.expected(far, near), self.target[rows]
-            score = (vectors @ expected[:, :, None])[:, :, 0] - self.log_noise[rows] - np.float32(np.log(NOISE))
-            error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
-            error[:, [0, NOISE + 1]] += 1
-            pull = (error[:, None, :] @ vectors)[:, 0, :-1]
-            flat, both = rows.ravel(), np.concatenate([near, far])
+            group, expected = self.group[word], self.expected(far, near)
+            pull = np.zeros((len(at), DIMENSIONS), np.float32)
+            noise = n + self.group[self._noise(rng, np.array([0]), np.array([n]))[0]]
+            rows, changes = [n + group, noise], self._contrast(expected, n + group, noise, pull)
+            ends = np.searchsorted(group, np.arange(len(self.edges)))
+            present = np.flatnonzero(np.diff(ends))
+            for g, noise in zip(present, self._noise(rng, self.edges[present], self.edges[present + 1])):
+                own = slice(ends[g], ends[g + 1])
+                rows += [word[own], noise]
+                changes += self._contrast(expected[own], word[own], noise, pull[own])
+            scales = np.stack([(pull * self.context[near]).sum(0), (pull * self.context[far]).sum(0)])
             pulls = np.concatenate([pull * self.scale[0], pull * self.scale[1]])
-            changes = [
-                np.stack([np.bincount(both, p, n) for p in pulls.T], axis=1),
-                np.stack([np.bincount(flat, (error * e[:, None]).ravel(), len(self.target)) for e in expected.T], axis=1),
-                np.stack([(pull * self.context[near]).sum(0), (pull * self.context[far]).sum(0)])]
-            for p, change, q in zip(self.parameters(), changes, self.squares):
-                q += (change**2).mean(1, keepdims=True)
-                p += RATE * change / np.sqrt(q)
+            for p, q, at, change in zip(self.parameters(), self.squares,
+                                        (np.concatenate([near, far]), np.concatenate(rows), np.arange(2)),
+                                        (pulls, np.concatenate(changes), scales)):
+                at, change = summed(at, change)
+                q[at] += (change**2).mean(1, keepdims=True)
+                p[at] += RATE * change / np.sqrt(q[at])
         return self
 
     def log_probabilities(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -267,19 +292,39 @@ def averaged(models: DataFrame, count: int) -> DataFrame:
             return models
 
 
+def _chunk_units(row: dict, units: dict[bytes, int]) -> np.ndarray:
+    """A chunk's training tokens as units."""
+    return np.array([units.get(w, OTHER) for w in row["words"].split(b" ")])[_training_tokens(row)]
+
+
+def unit_counts(chunks: DataFrame, units: dict[bytes, int]) -> np.ndarray:
+    """How often each unit occurs in the training texts of all chunks."""
+    shipped = chunks.sparkSession.sparkContext.broadcast(units)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(shipped.value) + 1, np.int64)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                n += np.bincount(_chunk_units(batch.slice(k, 1).to_pylist()[0], shipped.value), minlength=len(n))
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], names=["unit", "n"])
+
+    counts = np.zeros(len(units) + 1)
+    found = chunks.select("train", "sizes", "tokens", "words").mapInArrow(run, "unit long, n long")
+    for row in found.groupBy("unit").agg(F.sum("n").alias("n")).collect():
+        counts[row["unit"]] = row["n"]
+    return counts
+
+
 def train_model(chunks: DataFrame, frequent: list[tuple[bytes, int]]) -> LogBilinearModel:
-    """Fit the model to the training texts of all chunks, in rounds of parallel training and averaging."""
-    in_training = F.filter(F.arrays_zip("train", "sizes"), lambda t: t["train"])
-    tokens = F.aggregate(in_training, F.lit(0).cast("long"), lambda n, t: n + t["sizes"])
-    total = chunks.agg(F.sum(tokens).alias("tokens"), F.sum(F.size(in_training)).alias("texts"),
-                       F.count_if(tokens > 0).alias("chunks")).first()
-    counts = np.array([total["texts"] or 0, 0, *(n for _, n in frequent)], np.float64)
-    counts[OTHER] = max(0, (total["tokens"] or 0) - counts.sum())
-    model = LogBilinearModel(counts)
+    """Fit the model to all training texts of all chunks, in rounds of parallel training and averaging."""
     units = {END_WORD: END} | {w: k for k, (w, _) in enumerate(frequent, FIRST_WORD)}
+    counts = unit_counts(chunks, units)
+    model = LogBilinearModel(counts)
+    in_training = chunks.where(F.exists("train", lambda t: t)).count()
     trainers = -(-chunks.rdd.getNumPartitions() // PARTITIONS_PER_TRAINER)
     source = chunks.select("chunk", "train", "sizes", "tokens", "words").coalesce(max(1, trainers))
-    for number in range(ROUNDS if total["tokens"] else 0):
+    for number in range(ROUNDS if in_training else 0):
         shipped = chunks.sparkSession.sparkContext.broadcast((counts, units, model.packed()))
 
         def run(batches: Iterator[pa.RecordBatch], number=number, shipped=shipped) -> Iterator[pa.RecordBatch]:
@@ -288,12 +333,12 @@ def train_model(chunks: DataFrame, frequent: list[tuple[bytes, int]]) -> LogBili
             for batch in batches:
                 for k in range(batch.num_rows):
                     row = batch.slice(k, 1).to_pylist()[0]
-                    kinds = np.array([units.get(w, OTHER) for w in row["words"].split(b" ")])
-                    tokens = kinds[_training_tokens(row)]
+                    tokens = _chunk_units(row, units)
                     if len(tokens):
-                        steps = STEPS / total["chunks"] + len(tokens) / TOKENS_PER_EXAMPLE / BATCH
-                        own.fit(tokens, np.array(row["sizes"])[np.array(row["train"], bool)], int(np.ceil(steps)),
-                                np.random.default_rng([number, row["chunk"]]))
+                        # The same order in every round, of which each round takes its share.
+                        order = np.random.default_rng(row["chunk"]).permutation(len(tokens))[number::ROUNDS]
+                        own.fit(tokens, np.array(row["sizes"])[np.array(row["train"], bool)], -(-STEPS // in_training),
+                                np.random.default_rng([number, row["chunk"]]), order)
                         seen += len(tokens)
             if seen:
                 yield pa.RecordBatch.from_arrays(

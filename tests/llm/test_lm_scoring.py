@@ -58,6 +58,20 @@ def test_probabilities_after_each_context_add_up_to_one():
     assert np.allclose(found.reshape(-1, 100).sum(1), 1, atol=1e-4)
 
 
+def test_every_training_token_is_learned_from():
+    rng = np.random.default_rng(1)
+    units = rng.permutation(60_000)
+    model = lm_scoring.LogBilinearModel(np.ones(60_000)).fit(units, np.array([60_000]), 1, rng)
+    # The squared steps of a unit's own row begin at 1e-6; noise alone reaches few rows.
+    assert (model.squares[1][:60_000] > 1.01e-6).all()
+
+
+def test_units_are_counted_in_all_training_texts(spark):
+    texts = ["a b a", "a c", None, "b a\na"]
+    chunks = lm_scoring.chunk_texts(documents(spark, texts).repartition(4), "text", "doc_id", F.col("doc_id") != 1)
+    assert lm_scoring.unit_counts(chunks, {lm_scoring.END_WORD: 0, b"a": 2}).tolist() == [3, 2, 4]
+
+
 def test_texts_begin_after_two_ends():
     two, one = lm_scoring.words_before(np.array([5, 6, 7, 0, 0, 8, 0]), np.array([4, 1, 2]))
     assert two.tolist() == [0, 0, 5, 6, 0, 0, 0] and one.tolist() == [0, 5, 6, 7, 0, 0, 8]
