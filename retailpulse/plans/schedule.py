@@ -79,25 +79,36 @@ def schedule_adherence(due: DataFrame, report_runs: DataFrame) -> DataFrame:
 
     ``due`` holds ``task_name`` and ``due_at``.  A run answers the latest due
     time of its task that is not after it; a due time that no run answers was
-    missed and has nulls.  Times are matched within each task and day.  What a
-    day's first runs need of earlier days is carried over from one row per task
-    and day, so no task's whole history meets in one place.  These rows are
-    merged, not broadcast: a few cron texts give many of them, which Spark
-    cannot foresee from the size of the task table.
+    missed and has nulls.  So a due time is answered if the next event of its
+    task, due time or run, is a run.  Events are put in order within each task
+    and day, which moves each due time once and never brings a task's whole
+    history together.  A run that answers an earlier day's last due time is found
+    among the first due time and the first run of each day.  It is merged, not
+    broadcast, as runs may be many.
     """
-    runs = report_runs.select("task_name", "run_id", "as_of").distinct()
-    events = due.select("task_name", F.col("due_at").alias("at"), "due_at", F.lit(None).cast("string").alias("run_id")
-                        ).unionByName(runs.select("task_name", F.col("as_of").alias("at"), "run_id"),
-                                      allowMissingColumns=True).withColumn("day", F.to_date("at"))
-    earlier_days = Window.partitionBy("task_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy("task_name", "day").agg(F.max("due_at").alias("latest")).select(
-        "task_name", "day", F.last("latest", ignorenulls=True).over(earlier_days).alias("carried"))
-    same_day = Window.partitionBy("task_name", "day").orderBy("at", F.col("due_at").isNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    answered = events.withColumn("own", F.last("due_at", ignorenulls=True).over(same_day)).join(
-        carried.hint("merge"), ["task_name", "day"]).withColumn("due_at", F.coalesce("own", "carried")).where("due_at is not null")
-    first = F.min(F.when(F.col("run_id").isNotNull(), F.struct(F.col("at").alias("as_of"), "run_id")))
-    found = answered.groupBy("task_name", "due_at").agg(first.alias("run"))
+    day = F.to_date("at").alias("day")
+    due = due.select("task_name", F.col("due_at").alias("at"), day).where("task_name is not null and at is not null")
+    runs = report_runs.select("task_name", F.col("as_of").alias("at"), day, "run_id").where(
+        "task_name is not null and at is not null and run_id is not null")
+
+    def with_next(events: DataFrame, *group: str) -> DataFrame:
+        # Without a run_id, due times come before the runs of the same instant.
+        order = Window.partitionBy(*group).orderBy("at", "run_id")
+        return events.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in ("day", "at", "run_id")])
+
+    first_runs = runs.groupBy("task_name", "day").agg(F.min(F.struct("at", "run_id")).alias("first"))
+    firsts = due.unionByName(first_runs.select("task_name", "day", "first.*"), allowMissingColumns=True).groupBy(
+        "task_name", "day", "run_id").agg(F.min("at").alias("at"))
+    later = with_next(firsts, "task_name").where("next_day > day and next_run_id is not null").select(
+        "task_name", "day", F.struct(F.col("next_run_id").alias("run_id"), F.col("next_at").alias("as_of")).alias("later"))
+
+    events = with_next(due.unionByName(runs, allowMissingColumns=True), "task_name", "day")
+    repeated = F.col("next_run_id").isNull() & F.col("next_at").eqNullSafe(F.col("at"))
+    today = F.when(F.col("next_at").isNotNull(), F.struct(
+        F.col("next_run_id").alias("run_id"), F.when(F.col("next_run_id").isNotNull(), F.col("next_at")).alias("as_of")))
+    found = events.where(F.col("run_id").isNull() & ~repeated).join(
+        later.hint("merge"), ["task_name", "day"], "left").select(
+        "task_name", F.col("at").alias("due_at"), F.coalesce(today, "later").alias("run"))
 
     def second_of_day(at: Column) -> Column:
         return F.hour(at) * 3600 + F.minute(at) * 60 + F.floor(F.second(at))

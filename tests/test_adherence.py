@@ -1,6 +1,8 @@
 """Runs matched to due times, against a search through all due times."""
 
 import os
+import random
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -45,6 +47,30 @@ def test_many_due_times_from_one_row_are_not_broadcast(spark):
     assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_due_times_are_moved_by_day_only(spark):
+    due = spark.createDataFrame([("a", datetime(2014, 1, 1))], "task_name string, due_at timestamp_ntz")
+    runs = spark.createDataFrame([("r", "a", datetime(2014, 1, 1))], "run_id string, task_name string, as_of timestamp_ntz")
+    plan = schedule_adherence(due, runs)._jdf.queryExecution().executedPlan().toString()
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    assert set(keys) == {"task_name, day", "task_name, day, run_id", "task_name"}
+
+
+def test_repeated_rows_and_rows_without_task_or_time(spark):
+    rng, start = random.Random(3), datetime(2014, 3, 1)
+
+    def some(most):
+        return start + timedelta(hours=6 * rng.randrange(most))
+
+    due = [(rng.choice("ab"), some(60)) for _ in range(50)]
+    runs = [(f"r{k}", rng.choice("abc"), some(70)) for k in range(60)]
+    odd_due = [(None, start), ("a", None), (None, None)]
+    odd_runs = [("x", None, start), ("y", "a", None), (None, "a", due[0][1]), (None, "b", start)]
+    got = schedule_adherence(
+        spark.createDataFrame(due + due[:20] + odd_due, "task_name string, due_at timestamp_ntz"),
+        spark.createDataFrame(runs + runs[:20] + odd_runs, "run_id string, task_name string, as_of timestamp_ntz")).collect()
+    assert len(got) == len(set(due)) and {tuple(r) for r in got} == expected(set(due), runs)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_year_of_runs(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
