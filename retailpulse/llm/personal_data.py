@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -43,6 +44,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 #: What the random field tells apart; nothing, card, phone and person.
 LABELS = (None, "card", "phone", "person")
 FEATURES = 1 << 16
+#: How many features each word has.
+WORD_FEATURES = 12
 #: How far messages travel, in links.
 STEPS = 8
 LEAST_BELIEF = 0.7
@@ -92,8 +95,11 @@ def _feature(slot: int, value: str) -> int:
 
 def _form(word: str) -> str:
     """The word's outline: letters as X and x, digits as 9, repeats once."""
+    word = word[:40]
+    if word.isalpha() and word[1:].islower():
+        return "Xx" if word[0].isupper() else "x"
     out = ""
-    for c in word[:40]:
+    for c in word:
         sign = "9" if c.isdecimal() else "X" if c.isupper() else "x" if c.isalpha() else c
         if not out.endswith(sign):
             out += sign
@@ -122,8 +128,16 @@ _read_short_word = lru_cache(1 << 16)(_read_word)
 
 
 @lru_cache(1 << 16)
-def _neighbour(slot: int, word: str) -> tuple[int, int]:
-    return _feature(slot, word.strip(OPENING + CLOSING).lower()), _feature(slot + 1, _form(word))
+def _neighbour(word: str) -> tuple[tuple[int, int], tuple[int, int]]:
+    """The features a word gives to the word after it, and to the one before it."""
+    lower, form = word.strip(OPENING + CLOSING).lower(), _form(word)
+    return (_feature(6, lower), _feature(7, form)), (_feature(8, lower), _feature(9, form))
+
+
+@lru_cache(1 << 16)
+def _place(begins: bool, pattern: str, form: int, repeated: bool) -> tuple[int, int]:
+    """The features of where a word stands: at a sentence's start, in a span found by pattern, beside itself."""
+    return _feature(11, f"{begins} {pattern}"), _feature(12, f"{begins} {form} {repeated}")
 
 
 @lru_cache(1 << 16)
@@ -169,8 +183,8 @@ class Tokens:
             self.text_of.append(number)
             self.spans.append((a + from_, a + to))
             two = text[starts[k - 2]:ends[k - 1]] if ends[k - 1] - starts[k - 2] <= 80 else before[:40]
-            self.features.append((*own, *_neighbour(6, before[:40]), *_neighbour(8, after[:40]), _feature(10, two.lower()),
-                                  _feature(11, f"{begins} {pattern}"), _feature(12, f"{begins} {own[1]} {raw in (before, after)}")))
+            self.features.append(own + _neighbour(before[:40])[0] + _neighbour(after[:40])[1] + (_feature(10, two.lower()),)
+                                 + _place(begins, pattern, own[1], raw in (before, after)))
             if last == k - 1:
                 self.chain.append((node - 1, node))
             last = k
@@ -183,6 +197,16 @@ class Tokens:
                 groups[key] = (first, node)
 
 
+def _table(rows: list[tuple[int, ...]], width: int) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int64, width * len(rows)).reshape(-1, width)
+
+
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """Each row's shares from their logarithms; rows are short, so whole columns are combined."""
+    shares = np.exp(logs - reduce(np.maximum, logs.T)[:, None])
+    return shares / reduce(np.add, shares.T)[:, None]
+
+
 class SkipChainField:
     """Weights of the random field, its messages and its training."""
 
@@ -194,16 +218,19 @@ class SkipChainField:
     def infer(self, tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
         """Beliefs of each word's label, and for links of both kinds those of their two labels."""
         n, labels = len(tokens.spans), len(LABELS)
-        own = self.weights[np.array(tokens.features, np.int32)].sum(axis=1)
-        links = [np.array(pairs, np.int64).reshape(-1, 2) for pairs in (tokens.chain, tokens.skips)]
+        own = np.zeros((n, labels), np.float32)
+        for features in _table(tokens.features, WORD_FEATURES).T:
+            own += self.weights.take(features, axis=0)
+        links = [_table(pairs, 2) for pairs in (tokens.chain, tokens.skips)]
+        sources = [np.concatenate([pairs[:, 0], pairs[:, 1]]) for pairs in links]
+        targets = [np.concatenate([pairs[:, 1], pairs[:, 0]]) for pairs in links]
         potentials = [np.exp(self.beside), np.exp(self.repeat)]
         # Each link has a message to either end; the second half holds those that run backwards.
         messages = [np.zeros((2 * len(pairs), labels), np.float32) for pairs in links]
 
         def gathered() -> np.ndarray:
             total = own.copy()
-            for pairs, sent in zip(links, messages):
-                target = np.concatenate([pairs[:, 1], pairs[:, 0]])
+            for target, sent in zip(targets, messages):
                 for label in range(labels):
                     total[:, label] += np.bincount(target, sent[:, label], n)
             return total
@@ -212,16 +239,14 @@ class SkipChainField:
             """What each end says of itself, leaving out what the other told it."""
             pairs, sent = links[kind], messages[kind]
             told = np.concatenate([sent[len(pairs):], sent[:len(pairs)]])
-            said = total[np.concatenate([pairs[:, 0], pairs[:, 1]])] - told
-            said = np.exp(said - said.max(axis=1, keepdims=True))
-            return said / said.sum(axis=1, keepdims=True)
+            return _shares(total.take(sources[kind], axis=0) - told)
 
         for _ in range(STEPS if len(links[0]) + len(links[1]) else 0):
             total = gathered()
             for kind, (pairs, potential) in enumerate(zip(links, potentials)):
                 said, half = without_reply(total, kind), len(pairs)
                 fresh = np.concatenate([said[:half] @ potential, said[half:] @ potential.T])
-                fresh = np.log(fresh / fresh.sum(axis=1, keepdims=True))
+                fresh = np.log(fresh / reduce(np.add, fresh.T)[:, None])
                 messages[kind] = fresh if kind == 0 else (messages[kind] + fresh) / 2
         total = gathered()
         joint = []
@@ -229,8 +254,7 @@ class SkipChainField:
             said, half = without_reply(total, kind), len(pairs)
             both = said[:half, :, None] * potential * said[half:, None, :]
             joint.append(both / both.sum(axis=(1, 2), keepdims=True))
-        beliefs = np.exp(total - total.max(axis=1, keepdims=True))
-        return beliefs / beliefs.sum(axis=1, keepdims=True), joint
+        return _shares(total), joint
 
     def fit(self, documents: list[tuple[str, list[tuple[str, int, int]]]], seed: int = 1) -> SkipChainField:
         """Maximise the likelihood of labelled texts, each with its spans (kind, start, end)."""
@@ -254,7 +278,7 @@ class SkipChainField:
                 error = -beliefs
                 error[np.arange(len(truth)), truth] += 1
                 step = np.zeros_like(self.weights)
-                features = np.array(tokens.features)
+                features = _table(tokens.features, WORD_FEATURES)
                 for label in range(len(LABELS)):
                     step[:, label] = np.bincount(features.ravel(), np.repeat(error[:, label], features.shape[1]), FEATURES)
                 steps = [step]

@@ -66,6 +66,22 @@ def test_marginals_equal_those_of_all_labellings(model):
     assert np.allclose(model.infer(tokens)[0], totals / totals.sum(axis=1, keepdims=True), atol=0.01)
 
 
+def test_outlines_and_words_beside_are_read_once_per_word():
+    def plain(word):
+        signs = ["9" if c.isdecimal() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word[:40]]
+        return "".join(c for k, c in enumerate(signs) if k == 0 or signs[k - 1] != c)
+
+    rng = random.Random(4)
+    for _ in range(4000):
+        word = "".join(rng.choices("aabcXY19.-éÉǅß漢٣", k=rng.choice([0, 1, 2, 3, 8, 50])))
+        assert personal_data._form(word) == plain(word), word
+    personal_data._neighbour.cache_clear()
+    tokens = personal_data.Tokens()
+    tokens.add(0, "Ab Cd " * 50, [])
+    assert {len(f) for f in tokens.features} == {personal_data.WORD_FEATURES}
+    assert personal_data._neighbour.cache_info().misses == 3
+
+
 def test_finds_unseen_persons_and_repeats_help(model):
     held_out = made_up_documents(300, seed=77)
 
