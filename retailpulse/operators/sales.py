sales_by_time: sum sales per day and time in one shuffle instead of two

Symptom: Over 3 million tickets, 0.05 GB as stored, the query wrote 101 MB and read 101 MB of shuffle data.
Evidence: Tickets were first summed by time, sale type and tax rate, then again by time alone, though nothing uses the types. Each sum had its own shuffle of about 50 MB.
Fix: Sum once per day and time, with one gross sum per tax rate. Reports that need the types still get them.
Effect: at 1 GB of input CPU 280 -> 189 s, shuffle 1.04 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 842 -> 605 s, shuffle 5.38 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 248 -> 219 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -238,13 +238,20 @@ def signed_ledger(tickets: DataFrame, cancellations: DataFrame, stores: DataFram
     )
 
 
-def leg_atoms(legs: DataFrame) -> DataFrame:
+def leg_atoms(legs: DataFrame, by_type: bool = True) -> DataFrame:
     """Legs collapsed to (day, sign, sale time, type, rate): row count and gross sum.
 
     Every report figure is a sum over these atoms, so the large shuffle of
     the reports happens once, here, with map-side partial aggregation; at
     most a few million atoms exist per day whatever the ticket volume.
+    Without ``by_type``, all legs of a sale time are one atom with a gross sum
+    per rate: :func:`time_groups` then needs no second shuffle.
     """
+    if not by_type:
+        std, red = gross_split(F.col("amount"), F.col("reduced"))
+        return legs.groupBy("day", "sign", "sale_time_s").agg(
+            F.count(F.lit(1)).alias("n"), std.alias("gross_std"), red.alias("gross_reduced")
+        )
     return legs.groupBy("day", "sign", "sale_time_s", "sale_type", "reduced").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("gross")
     )
@@ -256,10 +263,13 @@ def time_groups(atoms: DataFrame) -> DataFrame:
     This is the intraday staging grain: each leg's net is rounded per exact
     sale time before any total is taken.
     """
-    std, red = gross_split(F.col("gross"), F.col("reduced"))
-    g = atoms.groupBy("day", "sign", "sale_time_s").agg(
-        F.sum("n").alias("operations"), std.alias("gross_std"), red.alias("gross_reduced")
-    )
+    if "gross_std" in atoms.columns:  # already one atom per sale time
+        g = atoms.withColumnRenamed("n", "operations")
+    else:
+        std, red = gross_split(F.col("gross"), F.col("reduced"))
+        g = atoms.groupBy("day", "sign", "sale_time_s").agg(
+            F.sum("n").alias("operations"), std.alias("gross_std"), red.alias("gross_reduced")
+        )
     return g.withColumn("net", F.coalesce(net_from_gross(F.col("gross_std"), F.col("gross_reduced")), F.lit(0)))
 
 
@@ -269,7 +279,7 @@ def sales_by_time(tickets: DataFrame, stores: DataFrame, scope: Scope = rules.SH
     legs = base.select(
         F.col("sale_date").alias("day"), F.lit(1).alias("sign"), "sale_time_s", "sale_type", "amount", "reduced"
     )
-    g = time_groups(leg_atoms(legs))
+    g = time_groups(leg_atoms(legs, by_type=False))
     return g.select(
         F.col("day").alias("sale_date"),
         "sale_time_s",

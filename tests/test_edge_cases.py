@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from retailpulse.functions.calendar import prior_day, report_week
+from retailpulse.operators.sales import sales_by_time
 from retailpulse.plans import reports
 from retailpulse.sources import schemas
 from retailpulse.sources.ledger import Ledger
@@ -43,6 +44,19 @@ def test_rounding_per_sale_time(spark):
     assert reports.intraday_sales(same, _runs(spark, "intraday")).first().current_net == D("2.59")
 
 
+def test_sales_per_time_take_one_shuffle_and_mix_types_and_rates(spark):
+    stores = spark.createDataFrame([(s, 1, None, date(2010, 1, 1)) for s in ("TC01", "TC18")], schemas.STORES)
+    rows = [(1, "TC01", PRIOR, 36000, "0E", D("116.00")), (1, "TC01", PRIOR, 36000, "0E", D("116.00")),
+            (2, "tc18 ", PRIOR, 36000, "0C", D("111.00")), (3, "TC18", DAY, 36000, "0C", D("116.00")),
+            (4, None, DAY, 36000, "0C", D("1.00")), (5, "TC01", DAY, None, "0C", D("1.00")),
+            (6, "TC01", DAY, 36000, None, D("1.00")), (7, "TC01", DAY, 36000, "0C", None)]
+    found = sales_by_time(spark.createDataFrame([r + (LOADED,) for r in rows], schemas.SALE_TICKETS), stores)
+    assert sorted(map(tuple, found.collect())) == [(PRIOR, 36000, 10, 3, D("300.00")), (DAY, 36000, 10, 1, D("100.00"))]
+    assert sales_by_time(spark.createDataFrame([], schemas.SALE_TICKETS), stores).collect() == []
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" :+-").startswith("Aggregate") and "sale_time_s" in line for line in plan.splitlines()) == 1
+
+
 def test_negative_total_hides_percent(spark):
     L = _ledger(spark, [_sale(1, PRIOR, hms(10, 0), "232.00"), _sale(2, PRIOR, hms(10, 1), "116.00")],
                 [(1, DAY, "C1", None, None, None, None), (2, DAY, "C1", None, None, None, None),
